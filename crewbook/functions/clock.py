@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Hour, colon, minute: one or two ASCII digits each and nothing else.
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+# Hour, colon, minute: one or two ASCII digits each and nothing else
+# (\z, not $, so a trailing line break does not pass).
+CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def clock_minutes(col: Column) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, functions as F
 from crewbook.functions.text import unicode_trim
 
 # Optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional fraction, optional exponent.
 # nan, inf, underscores, commas and currency signs do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_integer(col: Column, to: str = "int") -> Column:

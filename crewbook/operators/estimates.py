@@ -96,11 +96,15 @@ def upsert_estimates(estimates: DataFrame, totals: DataFrame) -> DataFrame:
     """New estimates snapshot: per project key the candidate with the largest ``estimate_seq``.
 
     A new total replaces the stored one; it is never added to it. Keys match
-    exactly, so a stored key with a trailing space is another project.
+    exactly, so a stored key with a trailing space is another project. A
+    total without a name (its first line had no project) has no key and is
+    not stored.
     """
     stored = estimates.select("project_key", F.col("estimated_cost").cast(TOTAL_TYPE).alias("cost"),
                               "estimate_seq")
-    fresh = totals.select("project_key", F.col("total").cast(TOTAL_TYPE).alias("cost"), "estimate_seq")
+    # A submission whose first line has no name cannot be stored under a key.
+    fresh = (totals.where(F.col("project_key").isNotNull())
+             .select("project_key", F.col("total").cast(TOTAL_TYPE).alias("cost"), "estimate_seq"))
     return (stored.unionByName(fresh)
             .groupBy("project_key")
             .agg(F.max(F.struct("estimate_seq", "cost")).alias("last"))

@@ -1,20 +1,30 @@
 """Reference SQL of the jobs, in DuckDB's dialect, one ``<job>.sql`` per job.
 
 Each file states in plain SQL what its job returns over views named after
-the input tables. The tests run both and compare the rows.
+the input tables. A file may use another job's result as a subquery by
+writing ``{{other_job}}``; files whose name starts with ``_`` are shared
+parts, not jobs. The tests run both and compare the rows.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
-def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
+
+def _raw(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def load(name: str) -> str:
+    """The reference SQL of job ``name``, with included jobs expanded as subqueries."""
+    sql = _raw(name)
+    return _INCLUDE.sub(lambda m: "(" + load(m.group(1)) + ")", sql)
+
+
 def load_all() -> dict[str, str]:
     """Every job name with reference SQL, mapped to its SQL."""
-    return {p.name[:-4]: p.read_text(encoding="utf-8")
-            for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")}
+    names = sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
+    return {name: load(name) for name in names}
