@@ -187,10 +187,19 @@ def upsert_budgets(budgets: DataFrame, resolved: DataFrame) -> DataFrame:
     numbered after the largest existing ``pos`` in order of their first kept
     update.
     """
+    return apply_latest_amounts(budgets, latest_amounts(resolved))
+
+
+def latest_amounts(resolved: DataFrame) -> DataFrame:
+    """Per exact name: the kept update with the largest ``seq`` and the first kept ``seq``."""
     kept = resolved.where(F.col("outcome") != INVALID_AMOUNT)
-    latest = (kept.groupBy(F.col("project_name").alias("project"))
-              .agg(F.max(F.struct("seq", "amount")).alias("last"),
-                   F.min("seq").alias("first_seq")))
+    return (kept.groupBy(F.col("project_name").alias("project"))
+            .agg(F.max(F.struct("seq", "amount")).alias("last"),
+                 F.min("seq").alias("first_seq")))
+
+
+def apply_latest_amounts(budgets: DataFrame, latest: DataFrame) -> DataFrame:
+    """Merge per-name latest amounts into the budgets; new names follow the existing ``pos``."""
     old = budgets.select("project", "budget", "pos")
     merged = old.join(latest, "project", "full_outer")
     existing = (merged.where(F.col("pos").isNotNull())

@@ -45,7 +45,7 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"])
 
 
-def _time_columns(start: Column, end: Column) -> list[Column]:
+def time_columns(start: Column, end: Column) -> list[Column]:
     s, e = clock_minutes(start), clock_minutes(end)
     minutes = F.when(s.isNotNull() & e.isNotNull(), e - s)
     status = (F.when(minutes.isNull(), F.lit(INVALID_TIME))
@@ -62,13 +62,13 @@ def shift_durations(requests: DataFrame) -> DataFrame:
     (no shift crosses midnight), else VALID; hours are rounded to 2 places.
     """
     t = unique_requests(requests).select("seq", "start_time", "end_time",
-                                         *_time_columns(F.col("start_time"), F.col("end_time")))
+                                         *time_columns(F.col("start_time"), F.col("end_time")))
     return t.select("seq", "start_time", "end_time", "minutes",
                     F.when(F.col("time_status") == VALID, span_hours(F.col("minutes"))).alias("hours"),
                     "time_status")
 
 
-def _date_columns(text: Column, year: int) -> list[Column]:
+def date_columns(text: Column, year: int) -> list[Column]:
     d = day_month_date(text, year)
     status = (F.when(~day_month_shape_ok(text), F.lit(BAD_FORMAT))
               .when(d.isNull(), F.lit(BAD_DATE))
@@ -78,7 +78,7 @@ def _date_columns(text: Column, year: int) -> list[Column]:
 
 def shift_dates(requests: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The date each ``DD-MM`` text names in ``year``, with VALID, BAD_FORMAT or BAD_DATE."""
-    return unique_requests(requests).select("seq", "date_text", *_date_columns(F.col("date_text"), year))
+    return unique_requests(requests).select("seq", "date_text", *date_columns(F.col("date_text"), year))
 
 
 def worker_lookup(staff: DataFrame) -> DataFrame:
@@ -137,8 +137,8 @@ def prepared_requests(requests: DataFrame, staff: DataFrame, year: int = DEFAULT
     """Submissions with worker, date and time checks applied; one row per ``seq``."""
     r = unique_requests(requests)
     r = attach_workers(r, staff)
-    return r.select("*", *_date_columns(F.col("date_text"), year),
-                    *_time_columns(F.col("start_time"), F.col("end_time")))
+    return r.select("*", *date_columns(F.col("date_text"), year),
+                    *time_columns(F.col("start_time"), F.col("end_time")))
 
 
 def rota_conflicts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
@@ -240,7 +240,7 @@ def timesheet_entries(entries: DataFrame) -> DataFrame:
     """
     t = entries.dropDuplicates(["seq"]).select(
         "seq", "worker", "start_time", "end_time", "entered_at",
-        *_time_columns(F.col("start_time"), F.col("end_time")))
+        *time_columns(F.col("start_time"), F.col("end_time")))
     status = F.when(F.col("time_status") == VALID, F.lit(LOGGED)).otherwise(F.col("time_status"))
     return t.select("seq", "worker", "start_time", "end_time",
                     F.when(status == LOGGED, span_hours(F.col("minutes"))).alias("duration"),

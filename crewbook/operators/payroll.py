@@ -19,9 +19,18 @@ def staff_hours_summary(staff: DataFrame, shifts: DataFrame,
     Workers without shifts have worked 0. ``difference`` is unsigned; the
     status says which way it goes. Pay is hours x day rate / 8, exact.
     """
-    worked = (unique_shifts(shifts).groupBy("worker_id")
-              .agg(F.sum("hours").alias("worked")))
-    w = unique_workers(staff).join(worked, "worker_id", "left")
+    return hours_against_contract(unique_workers(staff), worked_by_worker(shifts), hours_per_day)
+
+
+def worked_by_worker(shifts: DataFrame) -> DataFrame:
+    """Hours worked per worker id over the whole ledger."""
+    return unique_shifts(shifts).groupBy("worker_id").agg(F.sum("hours").alias("worked"))
+
+
+def hours_against_contract(workers: DataFrame, worked: DataFrame,
+                           hours_per_day: int = HOURS_PER_DAY) -> DataFrame:
+    """The summary columns for one row per worker, given hours worked per worker id."""
+    w = workers.join(worked.select("worker_id", "worked"), "worker_id", "left")
     worked_col = F.coalesce(F.col("worked"), F.lit(0)).cast(SUM_HOURS_TYPE)
     short = F.col("contracted_hours") - worked_col
     return w.select(
@@ -42,16 +51,24 @@ def worker_project_summary(shifts: DataFrame, staff: DataFrame) -> DataFrame:
     Grouping is by name, so namesakes merge, and by the exact stored project,
     so case variants stay apart, as on the manager's dashboard.
     """
-    return (shift_costs(shifts, staff)
-            .groupBy(F.col("name").alias("worker"), "project")
+    return worker_project_totals(shift_costs(shifts, staff)).orderBy("worker", "project")
+
+
+def worker_project_totals(costed: DataFrame) -> DataFrame:
+    """Unsorted hours and cost per worker name and exact project, from costed shifts."""
+    return (costed.groupBy(F.col("name").alias("worker"), "project")
             .agg(F.sum("hours").cast(SUM_HOURS_TYPE).alias("hours"),
-                 F.sum("cost").cast(SUM_COST_TYPE).alias("cost"))
-            .orderBy("worker", "project"))
+                 F.sum("cost").cast(SUM_COST_TYPE).alias("cost")))
 
 
 def total_outgoings(shifts: DataFrame, staff: DataFrame) -> DataFrame:
     """One row: the labour cost of every priced shift, budgeted or not."""
-    return (shift_costs(shifts, staff)
+    return outgoings_of(shift_costs(shifts, staff))
+
+
+def outgoings_of(costed: DataFrame) -> DataFrame:
+    """Total cost and number of costed shifts, as one row (0 when there are none)."""
+    return (costed
             .agg(F.coalesce(F.sum("cost"), F.lit(0)).cast(SUM_COST_TYPE).alias("total_cost"),
                  F.count(F.lit(1)).alias("shifts")))
 
