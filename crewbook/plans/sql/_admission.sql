@@ -1,8 +1,8 @@
 -- Every prepared request with its decision (shared by the admission SQL).
 WITH p AS (SELECT * FROM {{_resolved_requests}}),
-     led AS (SELECT worker_id, shift_date, arg_min(project, seq) AS booked_project
+     led AS (SELECT worker_id, shift_date, arg_min_null(project, seq) AS booked_project
              FROM (SELECT DISTINCT * FROM shifts) GROUP BY 1, 2),
-     win AS (SELECT worker_id, shift_date, MIN(seq) AS win_seq, arg_min(project_title, seq) AS win_project
+     win AS (SELECT worker_id, shift_date, MIN(seq) AS win_seq, arg_min_null(project_title, seq) AS win_project
              FROM p WHERE worker_id IS NOT NULL AND shift_date IS NOT NULL AND time_status = 'VALID'
              GROUP BY 1, 2),
      d AS (SELECT p.*, led.booked_project, win.win_seq, win.win_project,
