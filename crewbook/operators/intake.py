@@ -135,8 +135,12 @@ def ledger_days(shifts: DataFrame) -> DataFrame:
 
 def prepared_requests(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Submissions with worker, date and time checks applied; one row per ``seq``."""
-    r = unique_requests(requests)
-    r = attach_workers(r, staff)
+    return prepare(unique_requests(requests), staff, year)
+
+
+def prepare(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Worker, date and time checks for submissions that are already distinct by ``seq``."""
+    r = attach_workers(requests, staff)
     return r.select("*", *date_columns(F.col("date_text"), year),
                     *time_columns(F.col("start_time"), F.col("end_time")))
 
@@ -160,6 +164,16 @@ def decide_requests(prepared: DataFrame, shifts: DataFrame,
     submission day then ``seq`` for daily batches. Returns every prepared
     column plus ``outcome``, ``hours``, ``conflict_project`` and ``project_title``.
     """
+    return decide_against(prepared, ledger_days(shifts), order)
+
+
+def decide_against(prepared: DataFrame, taken: DataFrame, order: Column | None = None) -> DataFrame:
+    """Decisions for prepared requests, given the worker-days already taken.
+
+    ``taken`` holds one row per taken worker-day with the project that holds
+    it (``booked_project``): the ledger's days, plus, for a stream, the days
+    accepted in earlier batches.
+    """
     order = F.col("seq") if order is None else order
     p = prepared.withColumn("_order", F.struct(order.alias("k"), F.col("seq").alias("s")))
     p = p.withColumn("project_title", title_case(F.col("project")))
@@ -170,7 +184,8 @@ def decide_requests(prepared: DataFrame, shifts: DataFrame,
                .groupBy("worker_id", "shift_date")
                .agg(F.min(F.struct(F.col("_order").alias("o"), F.col("project_title").alias("p")))
                     .alias("_win")))
-    d = (resolved.join(ledger_days(shifts), ["worker_id", "shift_date"], "left")
+    d = (resolved.join(taken.select("worker_id", "shift_date", "booked_project"),
+                       ["worker_id", "shift_date"], "left")
          .join(winners, ["worker_id", "shift_date"], "left"))
     booked = F.col("booked_project").isNotNull()
     has_winner = F.col("_win").isNotNull()
