@@ -16,12 +16,10 @@ def clock_minutes(col: Column) -> Column:
     is 08:05, while ``24:00``, ``noon``, seconds and surrounding spaces are
     not times.
     """
-    hour = F.regexp_extract(col, CLOCK_PATTERN, 1)
-    minute = F.regexp_extract(col, CLOCK_PATTERN, 2)
-    ok = col.rlike(CLOCK_PATTERN)
-    h = hour.try_cast("int")
-    m = minute.try_cast("int")
-    return F.when(ok & (h <= 23) & (m <= 59), h * 60 + m)
+    parts = F.split(col, ":", 2)
+    h = parts.getItem(0).try_cast("int")
+    m = parts.getItem(1).try_cast("int")
+    return F.when(col.rlike(CLOCK_PATTERN) & (h <= 23) & (m <= 59), h * 60 + m)
 
 
 def span_hours(minutes: Column) -> Column:

@@ -23,6 +23,9 @@ HEALTHY = "HEALTHY"
 STATUSES = [HEALTHY, WARNING, OVER_BUDGET]
 WARNING_SHARE = "0.8"
 
+# Ledger columns the spend reports read.
+PROJECT_COLUMNS = ["seq", "worker_id", "project", "hours"]
+
 ADOPTED = "ADOPTED"
 SET = "SET"
 INVALID_AMOUNT = "INVALID_AMOUNT"
@@ -50,7 +53,7 @@ def _health(spent, budget, warning_share: str):
 def budget_variance(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
                     warning_share: str = WARNING_SHARE) -> DataFrame:
     """One row per budget: spent, remaining, usage %, status and progress (0 to 1)."""
-    spend = spend_by_project_key(shift_costs(shifts, staff))
+    spend = spend_by_project_key(shift_costs(shifts, staff, keep=PROJECT_COLUMNS))
     return variance_from_spend(budgets, spend, warning_share).drop("shifts_logged")
 
 
@@ -80,7 +83,7 @@ def budget_tracker(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
     The estimate is looked up by the lower-cased budget name and is 0 when
     there is none; it never changes the status.
     """
-    spend = spend_by_project_key(shift_costs(shifts, staff))
+    spend = spend_by_project_key(shift_costs(shifts, staff, keep=PROJECT_COLUMNS))
     report = variance_from_spend(budgets, spend, warning_share)
     est = estimates.select(F.col("project_key").alias("_key"), "estimated_cost")
     return (report.join(est, lower_key(F.col("project")) == F.col("_key"), "left")
@@ -147,7 +150,8 @@ def budget_breach_dates(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
 def unbudgeted_spend(shifts: DataFrame, staff: DataFrame, budgets: DataFrame) -> DataFrame:
     """Spend per exact stored project on shifts whose project matches no budget."""
     keys = budgets.select(lower_key(F.col("project")).alias("project_key")).distinct()
-    costed = shift_costs(shifts, staff).withColumn("project_key", lower_key(F.col("project")))
+    costed = (shift_costs(shifts, staff, keep=PROJECT_COLUMNS)
+              .withColumn("project_key", lower_key(F.col("project"))))
     return (costed.join(keys, "project_key", "left_anti")
             .groupBy("project")
             .agg(F.count(F.lit(1)).alias("shifts"),

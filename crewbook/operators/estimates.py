@@ -33,14 +33,16 @@ def canonical_roles(role_rates: DataFrame) -> DataFrame:
         .agg(F.min_by("role", "pos").alias("role")))
 
 
-def validate_requirements(requirements: DataFrame, role_rates: DataFrame) -> DataFrame:
+def validate_requirements(requirements: DataFrame, role_rates: DataFrame,
+                          min_days: str | None = None) -> DataFrame:
     """Check typed requirement lines and derive person-days for the valid ones.
 
     Project and role are trimmed of any whitespace; the role must be a known
     role in any case and takes its canonical spelling; quantity must be an
     integer and days a plain decimal number, both above 0. ``reason`` names the
     first failed check, in the order unknown role, bad number, not positive,
-    empty project, and is null for a valid line.
+    empty project, and is null for a valid line. ``min_days`` (for example
+    ``"0.5"``) also rejects shorter lines as NOT_POSITIVE.
     """
     r = requirements.select(
         "estimate_seq", "line_no",
@@ -52,8 +54,10 @@ def validate_requirements(requirements: DataFrame, role_rates: DataFrame) -> Dat
     q, d = F.col("quantity"), F.col("days")
     reason = (F.when(F.col("role").isNull(), F.lit(UNKNOWN_ROLE))
               .when(q.isNull() | d.isNull(), F.lit(BAD_NUMBER))
-              .when((q <= 0) | (d <= 0), F.lit(NOT_POSITIVE))
-              .when(F.col("project_name").isNull() | (F.col("project_name") == ""), F.lit(EMPTY_PROJECT)))
+              .when((q <= 0) | (d <= 0), F.lit(NOT_POSITIVE)))
+    if min_days is not None:
+        reason = reason.when(d < F.lit(min_days).cast("decimal(10,4)"), F.lit(NOT_POSITIVE))
+    reason = reason.when(F.col("project_name").isNull() | (F.col("project_name") == ""), F.lit(EMPTY_PROJECT))
     return v.select(
         "estimate_seq", "line_no", "project_name", "role", "quantity", "days",
         F.when(reason.isNull(), (q.cast("decimal(10,0)") * d)).cast("decimal(21,4)").alias("person_days"),

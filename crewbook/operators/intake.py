@@ -22,7 +22,7 @@ from crewbook.functions.clock import clock_minutes, span_hours
 from crewbook.functions.dates import day_month_date, day_month_shape_ok
 from crewbook.functions.numbers import INTEGER_PATTERN
 from crewbook.functions.text import lower_key, title_case, unicode_trim
-from crewbook.operators.costing import unique_shifts, unique_workers
+from crewbook.operators.costing import unique_rows, unique_shifts, unique_workers
 
 UNKNOWN_WORKER = "UNKNOWN_WORKER"
 INVALID_DATE = "INVALID_DATE"
@@ -40,18 +40,25 @@ LOGGED = "LOGGED"
 DEFAULT_YEAR = 2026
 
 
-def unique_requests(requests: DataFrame) -> DataFrame:
+def unique_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Submissions with re-delivered copies (same ``seq``) counted once."""
-    return requests.dropDuplicates(["seq"])
+    return unique_rows(requests, ["seq"], columns)
 
 
-def time_columns(start: Column, end: Column) -> list[Column]:
-    s, e = clock_minutes(start), clock_minutes(end)
-    minutes = F.when(s.isNotNull() & e.isNotNull(), e - s)
-    status = (F.when(minutes.isNull(), F.lit(INVALID_TIME))
-              .when(minutes <= 0, F.lit(NON_POSITIVE_DURATION))
+def with_time_columns(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
+    """``df`` plus ``minutes`` (end - start when both times are valid) and ``time_status``.
+
+    The clock texts are parsed once, in their own projection; the status is
+    derived from the parsed minutes, so no row parses a time twice.
+    """
+    parsed = (df.withColumn("_start_min", clock_minutes(F.col(start)))
+              .withColumn("_end_min", clock_minutes(F.col(end))))
+    minutes = F.col("_end_min") - F.col("_start_min")
+    with_minutes = parsed.withColumn("minutes", minutes.cast("int")).drop("_start_min", "_end_min")
+    status = (F.when(F.col("minutes").isNull(), F.lit(INVALID_TIME))
+              .when(F.col("minutes") <= 0, F.lit(NON_POSITIVE_DURATION))
               .otherwise(F.lit(VALID)))
-    return [minutes.cast("int").alias("minutes"), status.alias("time_status")]
+    return with_minutes.withColumn("time_status", status)
 
 
 def shift_durations(requests: DataFrame) -> DataFrame:
@@ -61,33 +68,42 @@ def shift_durations(requests: DataFrame) -> DataFrame:
     clock time, NON_POSITIVE_DURATION when the end is not after the start
     (no shift crosses midnight), else VALID; hours are rounded to 2 places.
     """
-    t = unique_requests(requests).select("seq", "start_time", "end_time",
-                                         *time_columns(F.col("start_time"), F.col("end_time")))
+    t = with_time_columns(unique_requests(requests, ["seq", "start_time", "end_time"]))
     return t.select("seq", "start_time", "end_time", "minutes",
                     F.when(F.col("time_status") == VALID, span_hours(F.col("minutes"))).alias("hours"),
                     "time_status")
 
 
-def date_columns(text: Column, year: int) -> list[Column]:
-    d = day_month_date(text, year)
-    status = (F.when(~day_month_shape_ok(text), F.lit(BAD_FORMAT))
-              .when(d.isNull(), F.lit(BAD_DATE))
+def with_date_columns(df: DataFrame, year: int, text: str = "date_text") -> DataFrame:
+    """``df`` plus ``shift_date`` (the ``DD-MM`` text in ``year``) and ``date_status``."""
+    parsed = df.withColumn("shift_date", day_month_date(F.col(text), year))
+    status = (F.when(~day_month_shape_ok(F.col(text)), F.lit(BAD_FORMAT))
+              .when(F.col("shift_date").isNull(), F.lit(BAD_DATE))
               .otherwise(F.lit(VALID)))
-    return [d.alias("shift_date"), status.alias("date_status")]
+    return parsed.withColumn("date_status", status)
 
 
 def shift_dates(requests: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The date each ``DD-MM`` text names in ``year``, with VALID, BAD_FORMAT or BAD_DATE."""
-    return unique_requests(requests).select("seq", "date_text", *date_columns(F.col("date_text"), year))
+    return with_date_columns(unique_requests(requests, ["seq", "date_text"]), year)
 
 
-def worker_lookup(staff: DataFrame) -> DataFrame:
-    """One lookup table for worker references: ids and lower-cased names.
+def worker_lookup(staff: DataFrame, match: str = "id_or_name") -> DataFrame:
+    """One lookup table for worker references.
 
-    Name keys map to the worker with the smallest ``pos`` among namesakes,
-    the one a name lookup picks.
+    ``id_or_name``: ids, and lower-cased names mapped to the namesake with
+    the smallest ``pos``. ``exact_name``: names exactly as stored, mapped to
+    the namesake with the largest ``pos`` (a pick list keyed by name keeps
+    the last entry), and no ids.
     """
-    workers = unique_workers(staff)
+    workers = unique_workers(staff, ["worker_id", "name", "pos"])
+    if match == "exact_name":
+        return (workers.groupBy(F.col("name").alias("_key"))
+                .agg(F.max(F.struct("pos", "worker_id", "name")).alias("w"))
+                .select(F.lit("name").alias("_kind"), "_key", F.col("w.worker_id").alias("worker_id"),
+                        F.col("w.name").alias("worker_name")))
+    if match != "id_or_name":
+        raise ValueError(f"match must be 'id_or_name' or 'exact_name', not {match!r}")
     by_id = workers.select(F.lit("id").alias("_kind"), F.col("worker_id").cast("string").alias("_key"),
                            "worker_id", F.col("name").alias("worker_name"))
     by_name = (workers.groupBy(lower_key(F.col("name")).alias("_key"))
@@ -97,52 +113,55 @@ def worker_lookup(staff: DataFrame) -> DataFrame:
     return by_id.unionByName(by_name)
 
 
-def _ref_kind_and_key(ref: Column) -> tuple[Column, Column]:
-    trimmed = unicode_trim(ref)
-    is_id = trimmed.rlike(INTEGER_PATTERN)
-    kind = (F.when(ref.isNull() | (ref == ""), F.lit(None))
-            .when(is_id, F.lit("id")).otherwise(F.lit("name")))
-    key = F.when(is_id, trimmed.try_cast("bigint").cast("string")).otherwise(lower_key(ref))
-    return kind, key
-
-
-def attach_workers(requests: DataFrame, staff: DataFrame, ref_col: str = "worker_ref") -> DataFrame:
+def attach_workers(requests: DataFrame, staff: DataFrame, ref_col: str = "worker_ref",
+                   match: str = "id_or_name") -> DataFrame:
     """``requests`` plus ``worker_id``, ``worker_name`` and ``matched_by``.
 
     A reference that is a sign and digits after trimming is an id and is
     never tried as a name; anything else matches a name ignoring case,
     untrimmed. One join against one lookup table serves both kinds.
     """
-    kind, key = _ref_kind_and_key(F.col(ref_col))
-    r = requests.withColumn("_kind", kind).withColumn("_key", key)
+    ref = F.col(ref_col)
+    if match == "exact_name":
+        r = requests.withColumn("_kind", F.when(ref.isNotNull() & (ref != ""), F.lit("name")))
+        joined = r.withColumn("_key", ref).join(worker_lookup(staff, match), ["_kind", "_key"], "left")
+        return (joined.withColumn("matched_by", F.when(F.col("worker_id").isNotNull(), F.col("_kind")))
+                .drop("_kind", "_key"))
+    r = requests.withColumn("_trimmed", unicode_trim(ref))
+    r = r.withColumn("_is_id", F.col("_trimmed").rlike(INTEGER_PATTERN))
+    kind = (F.when(ref.isNull() | (ref == ""), F.lit(None))
+            .when(F.col("_is_id"), F.lit("id")).otherwise(F.lit("name")))
+    key = F.when(F.col("_is_id"), F.col("_trimmed").try_cast("bigint").cast("string")).otherwise(lower_key(ref))
+    r = r.withColumn("_kind", kind).withColumn("_key", key).drop("_trimmed", "_is_id")
     joined = r.join(worker_lookup(staff), ["_kind", "_key"], "left")
     return (joined.withColumn("matched_by", F.when(F.col("worker_id").isNotNull(), F.col("_kind")))
             .drop("_kind", "_key"))
 
 
-def resolve_workers(requests: DataFrame, staff: DataFrame) -> DataFrame:
+def resolve_workers(requests: DataFrame, staff: DataFrame, match: str = "id_or_name") -> DataFrame:
     """Each submission's worker reference matched to one staff member, by id or by name."""
-    return (attach_workers(unique_requests(requests).select("seq", "worker_ref"), staff)
+    return (attach_workers(unique_requests(requests, ["seq", "worker_ref"]), staff, match=match)
             .select("seq", "worker_ref", "worker_id", "worker_name", "matched_by"))
 
 
 def ledger_days(shifts: DataFrame) -> DataFrame:
     """Per booked worker-day of the ledger: the project of its earliest row."""
-    return (unique_shifts(shifts).groupBy("worker_id", "shift_date")
+    return (unique_shifts(shifts, ["seq", "worker_id", "shift_date", "project"])
+            .groupBy("worker_id", "shift_date")
             .agg(F.min(F.struct("seq", "project")).alias("_first"))
             .select("worker_id", "shift_date", F.col("_first.project").alias("booked_project")))
 
 
-def prepared_requests(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def prepared_requests(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR,
+                      match: str = "id_or_name") -> DataFrame:
     """Submissions with worker, date and time checks applied; one row per ``seq``."""
-    return prepare(unique_requests(requests), staff, year)
+    return prepare(unique_requests(requests), staff, year, match)
 
 
-def prepare(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def prepare(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR,
+            match: str = "id_or_name") -> DataFrame:
     """Worker, date and time checks for submissions that are already distinct by ``seq``."""
-    r = attach_workers(requests, staff)
-    return r.select("*", *date_columns(F.col("date_text"), year),
-                    *time_columns(F.col("start_time"), F.col("end_time")))
+    return with_time_columns(with_date_columns(attach_workers(requests, staff, match=match), year))
 
 
 def rota_conflicts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
@@ -151,82 +170,97 @@ def rota_conflicts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
     r = (prepared_requests(requests, staff, year)
          .where(F.col("worker_id").isNotNull() & F.col("shift_date").isNotNull())
          .select("seq", "worker_id", "shift_date"))
-    return (r.join(ledger_days(shifts), ["worker_id", "shift_date"], "left")
+    return (r.join(ledger_days(shifts).withColumn("_taken", F.lit(True)), ["worker_id", "shift_date"], "left")
             .select("seq", "worker_id", "shift_date",
-                    F.col("booked_project").isNotNull().alias("booked"), "booked_project"))
+                    F.col("_taken").isNotNull().alias("booked"), "booked_project"))
 
 
 def decide_requests(prepared: DataFrame, shifts: DataFrame,
-                    order: Column | None = None) -> DataFrame:
+                    order: Column | None = None, case: str = "title") -> DataFrame:
     """Decisions for prepared requests against the ledger ``shifts``.
 
     ``order`` is the decision order (``seq`` unless given), for example the
     submission day then ``seq`` for daily batches. Returns every prepared
     column plus ``outcome``, ``hours``, ``conflict_project`` and ``project_title``.
     """
-    return decide_against(prepared, ledger_days(shifts), order)
+    return decide_against(prepared, ledger_days(shifts), order, case)
+
 
+def stored_project(col: Column, case: str = "title") -> Column:
+    """The project text an accepted shift is stored with: ``title`` case or ``lower`` case, untrimmed."""
+    if case == "title":
+        return title_case(col)
+    if case == "lower":
+        return lower_key(col)
+    raise ValueError(f"case must be 'title' or 'lower', not {case!r}")
 
-def decide_against(prepared: DataFrame, taken: DataFrame, order: Column | None = None) -> DataFrame:
+
+def decide_against(prepared: DataFrame, taken: DataFrame, order: Column | None = None,
+                   case: str = "title") -> DataFrame:
     """Decisions for prepared requests, given the worker-days already taken.
 
     ``taken`` holds one row per taken worker-day with the project that holds
     it (``booked_project``): the ledger's days, plus, for a stream, the days
     accepted in earlier batches.
+
+    All requests go through one pair of joins on a worker-day key. Requests
+    without a worker or a date get a key that matches nothing and is spread
+    by ``seq``, so they never gather on a null key. The winners are a
+    conditional minimum over the same rows, without a filter, so Spark reads
+    and de-duplicates the requests once for both sides.
     """
     order = F.col("seq") if order is None else order
-    p = prepared.withColumn("_order", F.struct(order.alias("k"), F.col("seq").alias("s")))
-    p = p.withColumn("project_title", title_case(F.col("project")))
-    resolved = p.where(F.col("worker_id").isNotNull() & F.col("shift_date").isNotNull())
-    unresolved = p.where(F.col("worker_id").isNull() | F.col("shift_date").isNull())
-
-    winners = (resolved.where(F.col("time_status") == VALID)
-               .groupBy("worker_id", "shift_date")
-               .agg(F.min(F.struct(F.col("_order").alias("o"), F.col("project_title").alias("p")))
-                    .alias("_win")))
-    d = (resolved.join(taken.select("worker_id", "shift_date", "booked_project"),
-                       ["worker_id", "shift_date"], "left")
-         .join(winners, ["worker_id", "shift_date"], "left"))
-    booked = F.col("booked_project").isNotNull()
+    resolved = F.col("worker_id").isNotNull() & F.col("shift_date").isNotNull()
+    p = (prepared.withColumn("_order", F.struct(order.alias("k"), F.col("seq").alias("s")))
+         .withColumn("project_title", stored_project(F.col("project"), case))
+         .withColumn("_jw", F.when(resolved, F.col("worker_id")).otherwise(F.col("seq")))
+         .withColumn("_jd", F.when(resolved, F.col("shift_date"))))
+    candidate = F.when(resolved & (F.col("time_status") == VALID),
+                       F.struct(F.col("_order").alias("o"), F.col("project_title").alias("p")))
+    winners = p.groupBy("_jw", "_jd").agg(F.min(candidate).alias("_win"))
+    # The flag, not the project, says a day is taken: a project may be null.
+    days = taken.select(F.col("worker_id").alias("_jw"), F.col("shift_date").alias("_jd"),
+                        "booked_project", F.lit(True).alias("_taken"))
+    d = p.join(days, ["_jw", "_jd"], "left").join(winners, ["_jw", "_jd"], "left")
+    booked = F.col("_taken").isNotNull()
     has_winner = F.col("_win").isNotNull()
     is_winner = has_winner & (F.col("_order") == F.col("_win.o"))
     after_winner = has_winner & (F.col("_order") > F.col("_win.o"))
-    outcome = (F.when(booked | after_winner, F.lit(CONFLICT))
+    outcome = (F.when(F.col("worker_id").isNull(), F.lit(UNKNOWN_WORKER))
+               .when(F.col("shift_date").isNull(), F.lit(INVALID_DATE))
+               .when(booked | after_winner, F.lit(CONFLICT))
                .when(is_winner, F.lit(ACCEPTED))
                .otherwise(F.col("time_status")))
-    decided = d.select(
-        "*", outcome.alias("outcome"),
-        F.when(booked, F.col("booked_project"))
-        .when(after_winner, F.col("_win.p")).alias("conflict_project")).drop("_win", "booked_project")
-
-    undecided = unresolved.select(
-        "*",
-        F.when(F.col("worker_id").isNull(), F.lit(UNKNOWN_WORKER)).otherwise(F.lit(INVALID_DATE)).alias("outcome"),
-        F.lit(None).cast("string").alias("conflict_project"))
-    out = decided.unionByName(undecided)
+    conflict = (F.when(~resolved, F.lit(None).cast("string"))
+                .when(booked, F.col("booked_project"))
+                .when(after_winner, F.col("_win.p")))
+    out = d.select("*", outcome.alias("outcome"), conflict.alias("conflict_project"))
     accepted = F.col("outcome") == ACCEPTED
     return (out.withColumn("hours", F.when(accepted, span_hours(F.col("minutes"))))
             .withColumn("project_title", F.when(accepted, F.col("project_title")))
-            .drop("_order"))
+            .drop("_order", "_jw", "_jd", "_win", "booked_project", "_taken"))
 
 
 def admit_shifts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
-                 year: int = DEFAULT_YEAR, order: Column | None = None) -> DataFrame:
+                 year: int = DEFAULT_YEAR, order: Column | None = None, case: str = "title",
+                 match: str = "id_or_name") -> DataFrame:
     """Decide every submission against the ledger, one shift per worker-day.
 
     One row per request ``seq`` with ``outcome`` (UNKNOWN_WORKER,
     INVALID_DATE, CONFLICT, INVALID_TIME, NON_POSITIVE_DURATION or
-    ACCEPTED), the rounded ``hours`` and title-cased ``project`` of accepted
-    requests, and the project a conflict collided with.
+    ACCEPTED), the rounded ``hours`` and stored ``project`` of accepted
+    requests (title case, or lower case with ``case="lower"``), and the
+    project a conflict collided with. ``match`` chooses how worker
+    references are read (see ``attach_workers``).
     """
-    d = decide_requests(prepared_requests(requests, staff, year), shifts, order)
+    d = decide_requests(prepared_requests(requests, staff, year, match), shifts, order, case)
     return d.select("seq", "worker_id", "shift_date", "outcome", "hours", "conflict_project",
                     F.col("project_title").alias("project"))
 
 
 def accepted_shifts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     """Ledger rows for accepted decisions, with the times exactly as typed."""
-    times = unique_requests(requests).select("seq", "start_time", "end_time")
+    times = unique_requests(requests, ["seq", "start_time", "end_time"])
     return (decisions.where(F.col("outcome") == ACCEPTED)
             .join(times, "seq", "left")
             .select("seq", "worker_id", "project", "hours", "shift_date", "start_time", "end_time"))
@@ -240,7 +274,7 @@ def append_shifts(shifts: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     ledger = unique_shifts(shifts).select("seq", "worker_id", "project", "hours", "shift_date",
                                           "start_time", "end_time")
-    new = (accepted.select(*ledger.columns).dropDuplicates(["seq"])
+    new = (accepted.select(*ledger.columns).distinct()
            .join(ledger.select("seq"), "seq", "left_anti"))
     return ledger.unionByName(new)
 
@@ -253,9 +287,7 @@ def timesheet_entries(entries: DataFrame) -> DataFrame:
     rounded hours of logged entries; ``logged_at`` is the entry time to the
     second.
     """
-    t = entries.dropDuplicates(["seq"]).select(
-        "seq", "worker", "start_time", "end_time", "entered_at",
-        *time_columns(F.col("start_time"), F.col("end_time")))
+    t = with_time_columns(unique_rows(entries, ["seq"]))
     status = F.when(F.col("time_status") == VALID, F.lit(LOGGED)).otherwise(F.col("time_status"))
     return t.select("seq", "worker", "start_time", "end_time",
                     F.when(status == LOGGED, span_hours(F.col("minutes"))).alias("duration"),

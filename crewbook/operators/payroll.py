@@ -19,12 +19,14 @@ def staff_hours_summary(staff: DataFrame, shifts: DataFrame,
     Workers without shifts have worked 0. ``difference`` is unsigned; the
     status says which way it goes. Pay is hours x day rate / 8, exact.
     """
-    return hours_against_contract(unique_workers(staff), worked_by_worker(shifts), hours_per_day)
+    workers = unique_workers(staff, ["worker_id", "name", "contracted_hours", "day_rate"])
+    return hours_against_contract(workers, worked_by_worker(shifts), hours_per_day)
 
 
 def worked_by_worker(shifts: DataFrame) -> DataFrame:
     """Hours worked per worker id over the whole ledger."""
-    return unique_shifts(shifts).groupBy("worker_id").agg(F.sum("hours").alias("worked"))
+    return (unique_shifts(shifts, ["seq", "worker_id", "hours"])
+            .groupBy("worker_id").agg(F.sum("hours").alias("worked")))
 
 
 def hours_against_contract(workers: DataFrame, worked: DataFrame,
@@ -51,7 +53,8 @@ def worker_project_summary(shifts: DataFrame, staff: DataFrame) -> DataFrame:
     Grouping is by name, so namesakes merge, and by the exact stored project,
     so case variants stay apart, as on the manager's dashboard.
     """
-    return worker_project_totals(shift_costs(shifts, staff)).orderBy("worker", "project")
+    costed = shift_costs(shifts, staff, keep=["seq", "worker_id", "project", "hours"])
+    return worker_project_totals(costed).orderBy("worker", "project")
 
 
 def worker_project_totals(costed: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def worker_project_totals(costed: DataFrame) -> DataFrame:
 
 def total_outgoings(shifts: DataFrame, staff: DataFrame) -> DataFrame:
     """One row: the labour cost of every priced shift, budgeted or not."""
-    return outgoings_of(shift_costs(shifts, staff))
+    return outgoings_of(shift_costs(shifts, staff, keep=["seq", "worker_id", "hours"]))
 
 
 def outgoings_of(costed: DataFrame) -> DataFrame:

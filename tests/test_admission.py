@@ -78,3 +78,13 @@ def test_repartitioning_changes_no_decision(spark, sf001):
     shuffled = sorted(intake.admit_shifts(requests.repartition(7, "worker_ref"), shifts.repartition(3),
                                           staff.repartition(5)).collect())
     assert base == shuffled
+
+
+def test_rerun_into_the_same_ledger_accepts_nothing(spark, sf001, scratch):
+    ledger = os.path.join(scratch, "ledger")
+    first = jobs.admit_shift_requests(spark, sf001, output_dir=os.path.join(scratch, "a"), ledger_dir=ledger)
+    accepted = first.where(F.col("outcome") == intake.ACCEPTED).count()
+    second = jobs.admit_shift_requests(spark, sf001, output_dir=os.path.join(scratch, "b"), ledger_dir=ledger)
+    assert accepted > 0
+    assert second.where(F.col("outcome") == intake.ACCEPTED).count() == 0
+    assert spark.read.parquet(ledger).count() == accepted

@@ -214,3 +214,24 @@ def test_double_bookings_and_namesakes(spark):
     staff = frame(spark, "staff", STAFF + [(5, "ALEX", None, D("1"), D("1"), 0)])
     names = audits.namesake_workers(staff).collect()
     assert [(r["name_key"], r["worker_ids"], r["first_worker_id"]) for r in names] == [("alex", [1, 5], 5)]
+
+
+def test_options_of_the_original_tool(spark):
+    staff = frame(spark, "staff", STAFF + [(5, "Alex", "Painter", D("100"), D("10"), 5)])
+    requests = frame(spark, "shift_requests", [_req(1, "Alex", "o'neil's FLAT", "28-04", "08:00", "09:00"),
+                                               _req(2, "1", "x", "29-04", "08:00", "09:00")])
+    exact = {r["seq"]: r for r in intake.admit_shifts(requests, frame(spark, "shifts", SHIFTS), staff,
+                                                        case="lower", match="exact_name").collect()}
+    assert (exact[1]["worker_id"], exact[1]["project"]) == (5, "o'neil's flat")
+    assert exact[2]["outcome"] == "UNKNOWN_WORKER"
+    orphan = frame(spark, "shifts", [(9, 99, "P", D("1"), dt.date(2026, 1, 1), None, None)])
+    with pytest.raises(Exception, match="unknown worker"):
+        costing.shift_costs(orphan, staff, on_orphan="error").collect()
+    req = frame(spark, "requirements", [(1, 1, "P", "Painter", "1", "0.25"), (1, 2, "P", "Painter", "1", "0.5")])
+    v = {r["line_no"]: r["reason"] for r in
+         estimates.validate_requirements(req, frame(spark, "role_rates", RATES), min_days="0.5").collect()}
+    assert v == {1: "NOT_POSITIVE", 2: None}
+    rep = spark.createDataFrame([("P", D("1234.5"), D("8"), 12.25, "WARNING")],
+                                "project string, budget decimal(10,2), hours decimal(6,2), usage double, status string")
+    row = render.format_report(rep, money=["budget"], hours=["hours"], percent=["usage"], status=["status"]).collect()[0]
+    assert tuple(row) == ("P", "£1,234.50", "8.00", "12.2%", "🟡 WARNING")
