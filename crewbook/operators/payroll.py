@@ -84,5 +84,12 @@ def shift_report(shifts: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def ledger_preview(shifts: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` ledger rows in arrival order (a top-k on ``seq``)."""
-    return unique_shifts(shifts).orderBy("seq").limit(n)
+    """The first ``n`` ledger rows in arrival order (a top-k on ``seq``).
+
+    The smallest ``n`` distinct ``seq`` values are found on that one column
+    (partial de-duplication, then a top-k), and only those ``n`` keys, a
+    fixed-size set, are broadcast to pick their rows from the ledger.
+    """
+    first = shifts.select("seq").distinct().orderBy("seq").limit(n)
+    return (unique_shifts(shifts.join(F.broadcast(first), "seq", "left_semi"))
+            .select(*shifts.columns).orderBy("seq"))
