@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewbook.functions.money import money_text, percent_text, plain_number
 from crewbook.functions.text import title_case, unicode_trim
 from crewbook.operators import audits, budgets, costing, estimates, ingest, intake, payroll, render
-from seed import APP_BUDGETS, RATES, SHIFTS, STAFF, frame
+from seed import RATES, SHIFTS, STAFF, frame
 
 
 def _req(seq, ref, project, date_text, start, end):
