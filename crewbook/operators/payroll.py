@@ -93,3 +93,16 @@ def ledger_preview(shifts: DataFrame, n: int = 5) -> DataFrame:
     first = shifts.select("seq").distinct().orderBy("seq").limit(n)
     return (unique_shifts(shifts.join(F.broadcast(first), "seq", "left_semi"))
             .select(*shifts.columns).orderBy("seq"))
+
+
+def worker_monthly_hours(shifts: DataFrame, staff: DataFrame) -> DataFrame:
+    """Shifts, hours and pay per worker and calendar month of the shift: a pay-period view.
+
+    Pay is hours x the worker's day rate / 8, exact; shifts of unknown
+    workers are left out.
+    """
+    costed = shift_costs(shifts, staff, keep=["seq", "worker_id", "shift_date", "hours"])
+    return (costed.groupBy("worker_id", "name", F.trunc("shift_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("shifts"),
+                 F.sum("hours").cast(SUM_HOURS_TYPE).alias("hours"),
+                 F.sum("cost").cast(SUM_COST_TYPE).alias("pay")))

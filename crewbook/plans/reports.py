@@ -100,6 +100,16 @@ def monthly_project_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.monthly_project_spend(_t(spark, tables_dir, "shifts"), _t(spark, tables_dir, "staff"))
 
 
+def weekly_project_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours and cost per project and week, the weekly overview of spend."""
+    return audits.weekly_project_spend(_t(spark, tables_dir, "shifts"), _t(spark, tables_dir, "staff"))
+
+
+def worker_monthly_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours and pay per worker and calendar month."""
+    return payroll.worker_monthly_hours(_t(spark, tables_dir, "shifts"), _t(spark, tables_dir, "staff"))
+
+
 def approx_project_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct workers per project."""
     return audits.approx_project_headcount(_t(spark, tables_dir, "shifts"))
