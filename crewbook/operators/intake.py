@@ -119,20 +119,29 @@ def attach_workers(requests: DataFrame, staff: DataFrame, ref_col: str = "worker
 
     A reference that is a sign and digits after trimming is an id and is
     never tried as a name; anything else matches a name ignoring case,
-    untrimmed. One join against one lookup table serves both kinds.
+    untrimmed. One join against one lookup table serves both kinds. A null
+    or empty reference gets a key spread by ``seq`` that matches nothing, so
+    such rows never gather in one partition of the join.
     """
     ref = F.col(ref_col)
+    blank = ref.isNull() | (ref == "")
+    no_key = F.col("seq").cast("string")
     if match == "exact_name":
-        r = requests.withColumn("_kind", F.when(ref.isNotNull() & (ref != ""), F.lit("name")))
-        joined = r.withColumn("_key", ref).join(worker_lookup(staff, match), ["_kind", "_key"], "left")
+        r = (requests.withColumn("_kind", F.when(blank, F.lit("none")).otherwise(F.lit("name")))
+             .withColumn("_key", F.when(blank, no_key).otherwise(ref)))
+        joined = r.join(worker_lookup(staff, match), ["_kind", "_key"], "left")
         return (joined.withColumn("matched_by", F.when(F.col("worker_id").isNotNull(), F.col("_kind")))
                 .drop("_kind", "_key"))
     r = requests.withColumn("_trimmed", unicode_trim(ref))
     r = r.withColumn("_is_id", F.col("_trimmed").rlike(INTEGER_PATTERN))
-    kind = (F.when(ref.isNull() | (ref == ""), F.lit(None))
+    r = r.withColumn("_key", F.when(F.col("_is_id"), F.col("_trimmed").try_cast("bigint").cast("string"))
+                     .otherwise(lower_key(ref)))
+    # Blank references and ids too long for a worker id resolve to nobody.
+    unusable = blank | F.col("_key").isNull()
+    kind = (F.when(unusable, F.lit("none"))
             .when(F.col("_is_id"), F.lit("id")).otherwise(F.lit("name")))
-    key = F.when(F.col("_is_id"), F.col("_trimmed").try_cast("bigint").cast("string")).otherwise(lower_key(ref))
-    r = r.withColumn("_kind", kind).withColumn("_key", key).drop("_trimmed", "_is_id")
+    r = (r.withColumn("_kind", kind).withColumn("_key", F.when(unusable, no_key).otherwise(F.col("_key")))
+         .drop("_trimmed", "_is_id"))
     joined = r.join(worker_lookup(staff), ["_kind", "_key"], "left")
     return (joined.withColumn("matched_by", F.when(F.col("worker_id").isNotNull(), F.col("_kind")))
             .drop("_kind", "_key"))
