@@ -288,17 +288,19 @@ def append_shifts(shifts: DataFrame, accepted: DataFrame) -> DataFrame:
     return ledger.unionByName(new)
 
 
-def timesheet_entries(entries: DataFrame) -> DataFrame:
+def timesheet_entries(entries: DataFrame, logged_at=None) -> DataFrame:
     """Free-text clock entries as timesheet rows, one per ``seq``.
 
     The worker is kept as typed (no staff lookup). ``status`` is
     INVALID_TIME, NON_POSITIVE_DURATION or LOGGED; ``duration`` is the
     rounded hours of logged entries; ``logged_at`` is the entry time to the
-    second.
+    second, or the fixed ``logged_at`` timestamp when one is given (a clock
+    for reruns and tests).
     """
     t = with_time_columns(unique_rows(entries, ["seq"]))
     status = F.when(F.col("time_status") == VALID, F.lit(LOGGED)).otherwise(F.col("time_status"))
     return t.select("seq", "worker", "start_time", "end_time",
                     F.when(status == LOGGED, span_hours(F.col("minutes"))).alias("duration"),
                     status.alias("status"),
-                    F.date_trunc("second", F.col("entered_at")).cast("timestamp_ntz").alias("logged_at"))
+                    F.date_trunc("second", F.col("entered_at") if logged_at is None else F.lit(logged_at))
+                    .cast("timestamp_ntz").alias("logged_at"))
