@@ -88,3 +88,11 @@ def test_rerun_into_the_same_ledger_accepts_nothing(spark, sf001, scratch):
     assert accepted > 0
     assert second.where(F.col("outcome") == intake.ACCEPTED).count() == 0
     assert spark.read.parquet(ledger).count() == accepted
+
+
+def test_ledger_ingest_rerun_adds_nothing(spark, odd, scratch):
+    first = jobs.ingest_shift_ledger(spark, odd, output_dir=scratch).count()
+    second = jobs.ingest_shift_ledger(spark, odd, output_dir=scratch).count()
+    assert first == second == load_table(spark, "shifts", table_path(odd, "shifts")) \
+        .join(load_table(spark, "staff", table_path(odd, "staff")).select("worker_id").distinct(),
+              "worker_id", "left_semi").select("seq").distinct().count()
