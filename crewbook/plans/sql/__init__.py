@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, in DuckDB's dialect, one ``<job>.sql`` per job.
+"""Each job's result stated as plain SQL, in DuckDB's dialect, one ``<job>.sql`` per job.
 
 Each file states in plain SQL what its job returns over views named after
 the input tables. A file may use another job's result as a subquery by
@@ -19,12 +19,12 @@ def _raw(name: str) -> str:
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``, with included jobs expanded as subqueries."""
+    """The SQL statement of job ``name``, with included jobs expanded as subqueries."""
     sql = _raw(name)
     return _INCLUDE.sub(lambda m: "(" + load(m.group(1)) + ")", sql)
 
 
 def load_all() -> dict[str, str]:
-    """Every job name with reference SQL, mapped to its SQL."""
+    """Every job name with a SQL statement, mapped to its SQL."""
     names = sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
     return {name: load(name) for name in names}

@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference SQL run in DuckDB."""
+"""Row comparison between Spark results and the jobs' SQL statements run in DuckDB."""
 
 from __future__ import annotations
 

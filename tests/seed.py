@@ -1,4 +1,4 @@
-"""The seed tables of the original staffing tool, as small DataFrames."""
+"""Small seed tables (four workers, three shifts, three budgets) as DataFrames."""
 
 from __future__ import annotations
 
@@ -17,9 +17,9 @@ SHIFTS = [(1, 1, "Mayfair Penthouse", D("8"), dt.date(2026, 4, 25), None, None),
           (2, 1, "Mayfair Penthouse", D("8"), dt.date(2026, 4, 26), None, None),
           (3, 2, "Chelsea Studio", D("10"), dt.date(2026, 4, 26), None, None)]
 BLUEPRINTS = [("Chelsea Studio", [("Painter", 4, D("4")), ("Labourer", 1, D("2"))])]
-APP_BUDGETS = [("Mayfair Penthouse", D("5000"), 1), ("Chelsea Studio", D("3030"), 2),
+FIRST_BUDGETS = [("Mayfair Penthouse", D("5000"), 1), ("Chelsea Studio", D("3030"), 2),
                ("Modern Apartment Refurb", D("5820"), 3)]
-NOTEBOOK_BUDGETS = [("Mayfair Penthouse", D("5000"), 1), ("Chelsea Studio", D("2500"), 2),
+REVISED_BUDGETS = [("Mayfair Penthouse", D("5000"), 1), ("Chelsea Studio", D("2500"), 2),
                     ("Modern Apartment Refurb", D("5820"), 3)]
 # Labourer 5 x 4, Painter 2 x 2 and Carpenter 1 x 0.5 for one project.
 REQUIREMENTS = [(1, 1, "Modern Apartment Refurb", "Labourer", "5", "4"),
