@@ -96,3 +96,31 @@ def test_ledger_ingest_rerun_adds_nothing(spark, odd, scratch):
     assert first == second == load_table(spark, "shifts", table_path(odd, "shifts")) \
         .join(load_table(spark, "staff", table_path(odd, "staff")).select("worker_id").distinct(),
               "worker_id", "left_semi").select("seq").distinct().count()
+
+
+def test_daily_runner_resumes_and_matches_the_set_based_job(spark, scratch):
+    import datetime as dt
+
+    from crewbook.streaming.daily import admit_in_daily_batches
+    from seed import SHIFTS, STAFF, frame
+
+    def req(seq, day, ref, date_text, start, end):
+        return (seq, dt.datetime(2026, 4, day, 9, 0), ref, "loft", date_text, start, end)
+
+    rows = [req(1, 20, "1", "27-04", "08:00", "09:00"), req(2, 20, "2", "27-04", "noon", "09:00"),
+            req(3, 21, "1", "27-04", "08:00", "10:00"), req(4, 21, "2", "27-04", "08:00", "10:00"),
+            req(5, 19, "2", "27-04", "07:00", "08:00"), req(6, 22, "3", "25-04", "08:00", "09:30"),
+            req(7, 22, "1", "25-04", "08:00", "09:00")]
+    requests = frame(spark, "shift_requests", rows)
+    shifts, staff = frame(spark, "shifts", SHIFTS), frame(spark, "staff", STAFF)
+    out = os.path.join(scratch, "daily")
+    first_two = requests.where(F.col("seq").isin(1, 2, 5))
+    admit_in_daily_batches(spark, first_two, shifts, staff, out)
+    got = {r["seq"]: r["outcome"] for r in admit_in_daily_batches(spark, requests, shifts, staff, out).collect()}
+    want = {r["seq"]: r["outcome"] for r in intake.admit_shifts(
+        requests, shifts, staff, order=F.to_date(F.col("submitted_at"))).collect()}
+    assert got == want
+    # Worker 2's request of the 19th takes the 27th; later days conflict. The
+    # ledger already books worker 1 on the 25th.
+    assert (got[5], got[2], got[4], got[1], got[3], got[7]) == (
+        "ACCEPTED", "CONFLICT", "CONFLICT", "ACCEPTED", "CONFLICT", "CONFLICT")
