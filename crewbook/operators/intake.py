@@ -250,9 +250,12 @@ def decide_against(prepared: DataFrame, taken: DataFrame, order: Column | None =
             .drop("_order", "_jw", "_jd", "_win", "booked_project", "_taken"))
 
 
+DECISION_COLUMNS = ["seq", "worker_id", "shift_date", "outcome", "hours", "conflict_project", "project"]
+
+
 def admit_shifts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
                  year: int = DEFAULT_YEAR, order: Column | None = None, case: str = "title",
-                 match: str = "id_or_name") -> DataFrame:
+                 match: str = "id_or_name", with_times: bool = False) -> DataFrame:
     """Decide every submission against the ledger, one shift per worker-day.
 
     One row per request ``seq`` with ``outcome`` (UNKNOWN_WORKER,
@@ -260,11 +263,13 @@ def admit_shifts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
     ACCEPTED), the rounded ``hours`` and stored ``project`` of accepted
     requests (title case, or lower case with ``case="lower"``), and the
     project a conflict collided with. ``match`` chooses how worker
-    references are read (see ``attach_workers``).
+    references are read (see ``attach_workers``). ``with_times`` also keeps
+    the typed ``start_time`` and ``end_time``, which accepted shifts are
+    stored with.
     """
     d = decide_requests(prepared_requests(requests, staff, year, match), shifts, order, case)
-    return d.select("seq", "worker_id", "shift_date", "outcome", "hours", "conflict_project",
-                    F.col("project_title").alias("project"))
+    d = d.withColumn("project", F.col("project_title"))
+    return d.select(*DECISION_COLUMNS, *(["start_time", "end_time"] if with_times else []))
 
 
 def accepted_shifts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
