@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import math
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewbook.operators import audits, budgets, costing, payroll
-from crewbook.plans import reports
+from crewbook.plans import planning, reports
+from crewbook.sources.sinks import export_csv
 from crewbook.sources.tables import load_table, table_path
 
 
@@ -87,3 +90,23 @@ def test_ledger_preview_is_first_five(spark, odd):
     rows = [r["seq"] for r in reports.ledger_preview(spark, odd).collect()]
     seqs = sorted({r["seq"] for r in _t(spark, odd, "shifts").select("seq").collect()})
     assert rows == seqs[:5]
+
+
+def test_export_quotes_commas_and_quotes_and_keeps_spaces(spark, scratch):
+    # Made-up names for the test, chosen for their commas, quotes and spaces.
+    rows = [("Smith, Jo", 'The "Loft" ', dt.date(2026, 1, 2), D("8.00"), D("300.0000000")),
+            ("  Ann", "", dt.date(2026, 1, 3), D("0.33"), D("3.8250000"))]
+    df = spark.createDataFrame(rows, "worker string, project string, shift_date date, hours decimal(6,2), "
+                                     "cost decimal(21,7)")
+    out = os.path.join(scratch, "csv")
+    export_csv(df.orderBy("shift_date"), out)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(out, "part-*.csv"))))
+    lines = [line for line in text.splitlines() if line and line != "worker,project,shift_date,hours,cost"]
+    assert lines == ['"Smith, Jo","The ""Loft"" ",2026-01-02,8.00,300.0000000', '  Ann,"",2026-01-03,0.33,3.8250000']
+
+
+def test_jobs_never_replace_an_existing_output(spark, sf001, scratch):
+    out = os.path.join(scratch, "snapshot")
+    planning.estimate_intake(spark, sf001, output_dir=out)
+    with pytest.raises(Exception, match="already exists"):
+        planning.estimate_intake(spark, sf001, output_dir=out)
