@@ -250,3 +250,10 @@ def test_fixed_clock_and_ordered_keys(spark):
     assert ranks == [("b", 1), ("a", 2), ("c", 3)]
     with pytest.raises(ValueError):
         render.line_notes(names, "nothing")
+
+
+def test_global_rank_across_many_partitions(spark):
+    from crewbook.operators.ranking import global_rank
+    values = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("v")).repartition(16)
+    ranked = global_rank(values, [F.col("v")]).collect()
+    assert sorted((r["rank"], r["v"]) for r in ranked) == [(i + 1, i) for i in range(5000)]
