@@ -6,8 +6,9 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 // 8 * 8 + 5
 _CODES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _powers: list[np.ndarray] = []
 
 
@@ -45,11 +46,11 @@ class Hashes:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per white-space separated word, A-Z lower-cased."""
+def word_hashes(text: bytes, between: np.ndarray = SPACE) -> np.ndarray:
+    """One hash per word, A-Z lower-cased; ``between`` marks the bytes that separate words."""
     text = text.lower()
     gap = np.ones(len(text) + 2, bool)
-    gap[1:-1] = _SPACE[np.frombuffer(text, np.uint8)]
+    gap[1:-1] = between[np.frombuffer(text, np.uint8)]
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     return Hashes(text)(edges[::2], edges[1::2])
 

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crewbook.llm import language, leakage, neardup, pieces, repeats
+from crewbook.llm import fluency, language, leakage, neardup, pieces, quality, repeats, toxicity
 from crewbook.llm.common import held_out, load
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -51,3 +51,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = held_out(F.col("doc_id"), 5, 0)
     model = language.fit(docs.where(~out).select("text", "lang"))
     return language.predict(docs.select("doc_id", out.alias("held_out"), "text"), model).drop("text")
+
+
+def _labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    return docs.join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labels."""
+    docs, out = load(spark, tables_dir, "documents").select("doc_id", "text"), held_out(F.col("doc_id"), 5, 0)
+    model = quality.fit(_labelled(docs, load(spark, tables_dir, "labels").where(~out), "quality"))
+    return quality.score(docs.withColumn("held_out", out), model).drop("text").withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document and its offending sentences, learned from three quarters of the labels."""
+    docs, out = load(spark, tables_dir, "documents").select("doc_id", "text"), held_out(F.col("doc_id"), 4, 2)
+    model = toxicity.fit(_labelled(docs, load(spark, tables_dir, "labels").where(~out), "toxic"))
+    return toxicity.score(docs.withColumn("held_out", out), model).drop("text").select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of each document under a network trained on the corpus."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return fluency.score(docs, fluency.train(docs)).drop("text").withColumn(
+        "per_word", F.try_divide("log_likelihood", "n_words"))
