@@ -29,6 +29,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -102,12 +103,12 @@ def _blocks(text: bytes, places: np.ndarray, leads: np.ndarray, window: int, wid
         yield _pack(s + base, e - s, leader[run[here]] - base - s), core, whole
 
 
-def _bucket(lead: np.ndarray, whole: np.ndarray, doc: int, splitters: list[tuple], leads: np.ndarray) -> np.ndarray:
+def _bucket(lead: np.ndarray, whole: np.ndarray, doc: np.ndarray, splitters: list[tuple], leads: np.ndarray) -> np.ndarray:
     """Bucket of each row: splitters are compared by leading tokens, ties by the rest."""
     low, high = np.searchsorted(leads, lead, "left"), np.searchsorted(leads, lead, "right")
     for i in np.flatnonzero(low != high):
-        low[i] = bisect_left(splitters, (int(lead[i]), int(whole[i]), doc))
-    return low
+        low[i] = bisect_left(splitters, (int(lead[i]), int(whole[i]), int(doc[i])))
+    return low.astype(np.int32)
 
 
 def _suffixes(docs: DataFrame, cut, splitters: list[tuple]) -> DataFrame:
@@ -122,9 +123,9 @@ def _suffixes(docs: DataFrame, cut, splitters: list[tuple]) -> DataFrame:
                 values = [c[i].as_py() for c in cols]
                 doc = values[0]
                 for at, lead, whole in cut(*values[2:]):
-                    lead, whole = lead.view(np.int64), whole.view(np.int64)
-                    parts.append((np.full(len(at), doc), np.full(len(at), values[1]), at, lead, whole,
-                                  _bucket(lead, whole, doc, splitters, leads).astype(np.int32)))
+                    lead, whole, same_doc = lead.view(np.int64), whole.view(np.int64), np.full(len(at), doc)
+                    parts.append((same_doc, np.full(len(at), values[1]), at, lead, whole,
+                                  _bucket(lead, whole, same_doc, splitters, leads)))
                     held += len(at)
                 if held > 200_000 or parts and i == batch.num_rows - 1:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
@@ -187,6 +188,20 @@ def _splitters(rows: DataFrame, buckets: int) -> list[tuple]:
     return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
 
 
+def _spread(suffixes: DataFrame, buckets: int) -> DataFrame:
+    """Stored suffixes, assigned to buckets by splitters from a sample of about 40 rows a bucket."""
+    share = min(1.0, 40 * buckets / max(suffixes.count(), 1))
+    place = F.pmod(F.xxhash64("doc_id", "text_hash", "at"), F.lit(1_000_000))
+    splitters = _splitters(suffixes.where(place < int(share * 1_000_000)), buckets)
+    leads = np.array([s[0] for s in splitters], np.int64)
+
+    @F.pandas_udf("int")
+    def bucket(lead: pd.Series, whole: pd.Series, doc: pd.Series) -> pd.Series:
+        return pd.Series(_bucket(lead.to_numpy(), whole.to_numpy(), doc.to_numpy(), splitters, leads))
+
+    return suffixes.withColumn("bucket", bucket("lead", "whole", "doc_id"))
+
+
 def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
     """Byte spans covered by repeated windows: ``doc_id, text_hash, spans`` (unmerged, start and end).
 
@@ -211,8 +226,7 @@ def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
         def cut(body, places, leads, width=width):
             return _blocks(body, np.array(places, np.int64), np.array(leads, np.int64), window, width)
 
-        # Hashes of cores are spread evenly, so equal ranges serve where no sample was taken.
-        found = _compare(_suffixes(rows, cut, splitters), buckets)
+        found = _compare(_spread(stored(_suffixes(rows, cut, [])), buckets), buckets)
         covered.append(found.where("repeated"))
     start = F.shiftright("at", 24)
     spans = [c.select("doc_id", "text_hash", F.struct(
@@ -247,7 +261,6 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
 
     @F.pandas_udf(f"struct<kept:binary,removed:{removed}>")
     def cut_out(bodies, spans):
-        import pandas as pd
         kept, gone = [], []
         for text, found in zip(bodies, spans):
             if text is None:
