@@ -11,7 +11,9 @@ without words, or a null one, has an empty set and is linked with nothing.
 * Each node is first compared with one partner, the bucket centre it shares most
   bands with. That joins a large group of near copies with one link per member.
 * Then the pairs of a bucket that are not yet connected are compared, so no link
-  between components is lost. Signatures sort out most pairs; full sets decide.
+  between components is lost. Shingles that only one of these documents has bound
+  its similarity to every other one, which rules out most pairs among the more
+  heavily edited copies of one text. Signatures sort out others; full sets decide.
 * Components: alternating large-star and small-star (``components``).
 
 Rows with a null ``doc_id`` are returned without a component, and kept.
@@ -80,6 +82,25 @@ def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+def _of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given ids; a short list of ids is broadcast."""
+    ids = stored(ids)
+    return docs.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def _own_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, own``: how many of a document's shingles no other of these documents has."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = shingle_set(text.as_py(), shingle_words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc, np.int64)), pa.array(found)], ["node", "shingle"])
+
+    return (docs.mapInArrow(rows, "node long, shingle long").groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+            .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     percent = round(threshold * 100)
@@ -96,10 +117,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float, shingle_word
         return pd.Series(out, dtype=bool)
 
     pairs = stored(pairs)
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    if pairs.count() <= _BROADCAST_IDS:  # at most twice as many ids
-        ids = F.broadcast(ids)
-    texts = stored(docs.join(ids, "doc_id", "left_semi"))
+    texts = stored(_of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()))
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return stored(pairs.join(left, "a").join(right, "b").where(linked("text_a", "text_b")).select("a", "b"))
 
@@ -134,10 +152,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         F.max(F.struct("members", "component"))["component"].alias("main"),
         (F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("band", "main")
     labelled = stored(labelled.join(mixed, "band"))
-    others = labelled.where("component <> main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "component")])
+    own = _own_shingles(_of(docs, labelled.select(F.col("node").alias("doc_id")).distinct()), shingle_words)
+    labelled = labelled.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    others = labelled.where("component <> main").select(
+        "band", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "common", "component")])
+    most = F.least("common", "common_a")  # no pair has more shingles in common
     apart = ((F.col("component") != F.col("component_a"))
              & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("node_a")))
-             & (F.least("n", "n_a") >= threshold * F.greatest("n", "n_a")))
+             & (most >= (threshold - 1e-9) * (F.col("n") + F.col("n_a") - most)))
     pairs = others.join(labelled, "band").where(apart).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
     sketches = nodes.select("node", "sketch")
     likely = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
