@@ -68,10 +68,10 @@ def _sign(shingle_words: int):
                 whole = mix(found).sum(), mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum()
                 out.append((doc, len(found), *(int(x.view(np.int64)) for x in whole),
                             least[:_SKETCH].astype(np.uint8).tobytes(), bands.view(np.int64)))
-            names = [c.split()[0] for c in _SIGNED.split(", ")]
-            types = [pa.int64()] * 4 + [pa.binary(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)] if out
-                                             else [pa.array([], t) for t in types], names)
+            if out:
+                names = [c.split()[0] for c in _SIGNED.split(", ")]
+                types = [pa.int64()] * 4 + [pa.binary(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
     return rows
 
 
