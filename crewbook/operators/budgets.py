@@ -31,6 +31,10 @@ SET = "SET"
 INVALID_AMOUNT = "INVALID_AMOUNT"
 
 
+# Spark rounds a difference that needs over 38 digits; one digit less leaves room for the sign carry.
+EXACT_TYPE = "decimal(36,7)"
+
+
 def spend_by_project_key(costed: DataFrame) -> DataFrame:
     """Spend and shift count per lower-cased project, from costed shifts."""
     return (costed.groupBy(lower_key(F.col("project")).alias("project_key"))
@@ -68,7 +72,7 @@ def variance_from_spend(budgets: DataFrame, spend: DataFrame,
     return joined.select(
         "project", "budget",
         spent.alias("spent"),
-        (budget - spent).cast(SUM_COST_TYPE).alias("remaining"),
+        (budget - spent.cast(EXACT_TYPE)).cast(SUM_COST_TYPE).alias("remaining"),
         usage.alias("usage"),
         _health(spent, budget, warning_share).alias("status"),
         F.least(usage / 100, F.lit(1.0)).alias("progress"),
@@ -111,7 +115,7 @@ def top_overspent(report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` budgets overspent by the most money, ties by project name."""
     over = (report.where(F.col("spent") > F.col("budget"))
             .select("project", "budget", "spent",
-                    (F.col("spent") - F.col("budget")).cast(SUM_COST_TYPE).alias("overspend"),
+                    (F.col("spent").cast(EXACT_TYPE) - F.col("budget")).cast(SUM_COST_TYPE).alias("overspend"),
                     "status")
             .orderBy(F.col("overspend").desc(), F.col("project").asc())
             .limit(k))
@@ -150,13 +154,13 @@ def budget_breach_dates(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
 def unbudgeted_spend(shifts: DataFrame, staff: DataFrame, budgets: DataFrame) -> DataFrame:
     """Spend per exact stored project on shifts whose project matches no budget."""
     keys = budgets.select(lower_key(F.col("project")).alias("project_key")).distinct()
-    costed = (shift_costs(shifts, staff, keep=PROJECT_COLUMNS)
-              .withColumn("project_key", lower_key(F.col("project"))))
-    return (costed.join(keys, "project_key", "left_anti")
-            .groupBy("project")
-            .agg(F.count(F.lit(1)).alias("shifts"),
-                 F.sum("hours").cast(SUM_HOURS_TYPE).alias("hours"),
-                 F.sum("cost").cast(SUM_COST_TYPE).alias("cost")))
+    # One row per project reaches the join, however many shifts a site holds.
+    spend = (shift_costs(shifts, staff, keep=PROJECT_COLUMNS).groupBy("project")
+             .agg(F.count(F.lit(1)).alias("shifts"),
+                  F.sum("hours").cast(SUM_HOURS_TYPE).alias("hours"),
+                  F.sum("cost").cast(SUM_COST_TYPE).alias("cost")))
+    return (spend.withColumn("project_key", lower_key(F.col("project")))
+            .join(keys, "project_key", "left_anti").drop("project_key"))
 
 
 def resolve_budget_updates(updates: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -230,7 +230,12 @@ def decide_against(prepared: DataFrame, taken: DataFrame, order: Column | None =
     # The flag, not the project, says a day is taken: a project may be null.
     days = taken.select(F.col("worker_id").alias("_jw"), F.col("shift_date").alias("_jd"),
                         "booked_project", F.lit(True).alias("_taken"))
-    d = p.join(days, ["_jw", "_jd"], "left").join(winners, ["_jw", "_jd"], "left")
+    # One row per worker-day holds both, so that requests are joined once. The day number is a new key to
+    # Spark: it shuffles the small side again, and adaptive execution can then split a hot worker-day.
+    known = (days.unionByName(winners, allowMissingColumns=True).groupBy("_jw", "_jd")
+             .agg(F.max("booked_project").alias("booked_project"), F.max("_taken").alias("_taken"), F.min("_win").alias("_win"))
+             .select("_jw", F.unix_date("_jd").alias("_day"), "booked_project", "_taken", "_win"))
+    d = p.withColumn("_day", F.unix_date("_jd")).join(known, ["_jw", "_day"], "left").drop("_day")
     booked = F.col("_taken").isNotNull()
     has_winner = F.col("_win").isNotNull()
     is_winner = has_winner & (F.col("_order") == F.col("_win.o"))
@@ -303,9 +308,12 @@ def timesheet_entries(entries: DataFrame, logged_at=None) -> DataFrame:
     for reruns and tests).
     """
     t = with_time_columns(unique_rows(entries, ["seq"]))
+    entered = (F.col("entered_at") if logged_at is None else F.lit(logged_at)).cast("timestamp_ntz")
+    # Subtracting the fraction keeps the wall-clock time; date_trunc would pass through the session's zone.
+    seconds = F.extract(F.lit("SECOND"), entered)
+    fraction = F.make_dt_interval(secs=seconds - F.floor(seconds))
     status = F.when(F.col("time_status") == VALID, F.lit(LOGGED)).otherwise(F.col("time_status"))
     return t.select("seq", "worker", "start_time", "end_time",
                     F.when(status == LOGGED, span_hours(F.col("minutes"))).alias("duration"),
                     status.alias("status"),
-                    F.date_trunc("second", F.col("entered_at") if logged_at is None else F.lit(logged_at))
-                    .cast("timestamp_ntz").alias("logged_at"))
+                    (entered - fraction).alias("logged_at"))

@@ -43,13 +43,13 @@ def duck(tables_dir: str, sql: str) -> list[tuple]:
 
 def norm(v):
     if isinstance(v, Decimal):
-        return ("n", round(float(v), 6)) if abs(v) < Decimal(10) ** 12 else ("n", float(v))
+        return ("n", v.normalize())
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
         return ("n", round(v, 6))
     if isinstance(v, int) and not isinstance(v, bool):
-        return ("n", float(v))
+        return ("n", Decimal(v).normalize())
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
     if isinstance(v, dt.datetime):
