@@ -15,15 +15,18 @@ Results: a null text has null pieces, an empty text none; long texts are encoded
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F, types as T
 
 MARK = "▁"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 _GROUP_CHARS = 1_000_000
+_SEGMENT_CHARS = 100_000
 
 
 def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,7 +179,10 @@ class Pieces:
         if len(self.cache) > _CACHED_WORDS:
             self.cache.clear()
         if new := list({w for parts in group if parts for p in parts for w in p} - self.cache.keys()):
-            self.cache.update(zip(new, self._segment(new)))
+            part = np.cumsum([len(w) for w in new]) // _SEGMENT_CHARS
+            cuts = np.flatnonzero(np.diff(part)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(new)]):
+                self.cache.update(zip(new[a:b], self._segment(new[a:b])))
         mark = self.byte_ids[list(MARK.encode())].astype(np.int32).tobytes()
         return [None if parts is None else np.frombuffer(
             mark.join(b"".join(map(self.cache.__getitem__, p)) for p in parts), np.int32) for parts in group]
@@ -224,12 +230,28 @@ def load_pieces(model_file: str) -> Pieces:
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``docs`` with ``pieces``, the piece ids of ``text``, and ``decoded``, the text they decode to."""
+    """``docs`` with ``pieces``, the piece ids of ``text``, and ``decoded``, the text they decode to.
+
+    Rows are encoded and passed on in slices of about a million characters, so a task holds no more than
+    one slice's pieces, however long the texts of its batch are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)  # bounded by the vocabulary
+    whole = docs.select(F.struct("*").alias("doc"))
 
-    @F.pandas_udf("struct<pieces:array<int>,decoded:string>")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        ids = shared.value.encode(list(texts))
-        return pd.DataFrame({"pieces": ids, "decoded": [shared.value.decode(x) for x in ids]})
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(0)
+            texts = docs.field("text")
+            size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(size // _GROUP_CHARS, prepend=0))
+            for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+                if a == b:
+                    continue
+                ids = shared.value.encode(texts[a:b].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [docs[a:b], pa.array(ids, pa.list_(pa.int32())), pa.array(map(shared.value.decode, ids), pa.string())],
+                    ["doc", "pieces", "decoded"])
 
-    return docs.withColumn("_out", both("text")).select(*docs.columns, "_out.pieces", "_out.decoded")
+    schema = T.StructType([*whole.schema, T.StructField("pieces", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+    return whole.mapInArrow(rows, schema).select("doc.*", "pieces", "decoded")
