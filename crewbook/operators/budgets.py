@@ -31,8 +31,10 @@ SET = "SET"
 INVALID_AMOUNT = "INVALID_AMOUNT"
 
 
-# Spark rounds a difference that needs over 38 digits; one digit less leaves room for the sign carry.
+# Spark rounds results that need over 38 digits. These widths leave room for differences and for a share of
+# a budget with six decimals; a typed budget of 10^27 or more has no ``remaining`` and reads healthy.
 EXACT_TYPE = "decimal(36,7)"
+EXACT_BUDGET_TYPE = "decimal(33,6)"
 
 
 def spend_by_project_key(costed: DataFrame) -> DataFrame:
@@ -48,6 +50,7 @@ def _health(spent, budget, warning_share: str):
     Comparing ``spent > budget`` is ``usage > 100`` without the rounding of a
     division; a budget of 0 or less has usage 0 and always reads healthy.
     """
+    spent, budget = spent.cast(EXACT_TYPE), budget.try_cast(EXACT_BUDGET_TYPE)
     return (F.when((budget > 0) & (spent > budget), F.lit(OVER_BUDGET))
             .when((budget > 0) & (spent > budget * F.lit(warning_share).cast("decimal(3,2)")),
                   F.lit(WARNING))
@@ -72,7 +75,7 @@ def variance_from_spend(budgets: DataFrame, spend: DataFrame,
     return joined.select(
         "project", "budget",
         spent.alias("spent"),
-        (budget - spent.cast(EXACT_TYPE)).cast(SUM_COST_TYPE).alias("remaining"),
+        (budget.try_cast(EXACT_BUDGET_TYPE) - spent.cast(EXACT_TYPE)).cast(SUM_COST_TYPE).alias("remaining"),
         usage.alias("usage"),
         _health(spent, budget, warning_share).alias("status"),
         F.least(usage / 100, F.lit(1.0)).alias("progress"),
@@ -92,7 +95,8 @@ def budget_tracker(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
     est = estimates.select(F.col("project_key").alias("_key"), "estimated_cost")
     return (report.join(est, lower_key(F.col("project")) == F.col("_key"), "left")
             .select("project",
-                    F.coalesce(F.col("estimated_cost"), F.lit(0)).cast("decimal(20,6)").alias("estimated_cost"),
+                    F.coalesce(F.col("estimated_cost"), F.lit(0)).cast(estimates.schema["estimated_cost"].dataType)
+                    .alias("estimated_cost"),
                     "budget", "spent", "remaining", "usage", "shifts_logged", "status"))
 
 
@@ -183,8 +187,7 @@ def resolve_budget_updates(updates: DataFrame, estimates: DataFrame) -> DataFram
                .when(parsed.isNotNull(), F.lit(SET))
                .otherwise(F.lit(INVALID_AMOUNT)))
     return joined.select("seq", "project_name", "amount_text",
-                         F.col("suggested").cast("decimal(20,6)").alias("suggested"),
-                         amount.alias("amount"), outcome.alias("outcome"))
+                         "suggested", amount.alias("amount"), outcome.alias("outcome"))
 
 
 def upsert_budgets(budgets: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -75,20 +75,32 @@ def estimate_line_costs(validated: DataFrame, role_rates: DataFrame) -> DataFram
 def estimate_totals(validated: DataFrame, role_rates: DataFrame) -> DataFrame:
     """Total of the valid priced lines of each estimate submission.
 
-    The name comes from the submission's first line, valid or not; a
-    submission without valid lines gives no row.
+    The name comes from the submission's first line that has one, valid or
+    not; a submission without valid lines gives no row.
     """
-    # Every line stays, so the first line names the submission; only valid
-    # lines carry a cost. One broadcast join and one aggregation.
+    return named_totals(submission_groups(validated, role_rates))
+
+
+def submission_groups(validated: DataFrame, role_rates: DataFrame) -> DataFrame:
+    """Per submission: its first named line, and total and count of its valid priced lines.
+
+    A plain aggregation, so a stream can keep it in its state while the lines
+    of one submission arrive in different batches.
+    """
+    # Every line stays, since an invalid one may name the submission; only
+    # valid lines carry a cost. One broadcast join and one aggregation.
     priced = (validated.join(_rates(role_rates), F.col("role") == F.col("_rate_role"), "left")
               .select("estimate_seq", "line_no", "project_name",
                       F.when(F.col("reason").isNull(), F.col("person_days") * F.col("rate"))
                       .cast(LINE_COST_TYPE).alias("cost")))
-    return (priced.groupBy("estimate_seq")
-            .agg(F.min(F.struct("line_no", "project_name")).alias("first"),
-                 F.sum("cost").alias("total"),
-                 F.count("cost").alias("lines"))
-            .where(F.col("lines") > 0)
+    named = F.when(F.col("project_name") != "", F.struct("line_no", "project_name"))
+    return priced.groupBy("estimate_seq").agg(
+        F.min(named).alias("first"), F.sum("cost").alias("total"), F.count("cost").alias("lines"))
+
+
+def named_totals(groups: DataFrame) -> DataFrame:
+    """The totals of submissions with at least one valid line."""
+    return (groups.where(F.col("lines") > 0)
             .select("estimate_seq",
                     F.col("first.project_name").alias("project_name"),
                     lower_key(F.col("first.project_name")).alias("project_key"),
@@ -100,15 +112,11 @@ def upsert_estimates(estimates: DataFrame, totals: DataFrame) -> DataFrame:
     """New estimates snapshot: per project key the candidate with the largest ``estimate_seq``.
 
     A new total replaces the stored one; it is never added to it. Keys match
-    exactly, so a stored key with a trailing space is another project. A
-    total without a name (its first line had no project) has no key and is
-    not stored.
+    exactly, so a stored key with a trailing space is another project.
     """
     stored = estimates.select("project_key", F.col("estimated_cost").cast(TOTAL_TYPE).alias("cost"),
                               "estimate_seq")
-    # A submission whose first line has no name cannot be stored under a key.
-    fresh = (totals.where(F.col("project_key").isNotNull())
-             .select("project_key", F.col("total").cast(TOTAL_TYPE).alias("cost"), "estimate_seq"))
+    fresh = totals.select("project_key", F.col("total").cast(TOTAL_TYPE).alias("cost"), "estimate_seq")
     return (stored.unionByName(fresh)
             .groupBy("project_key")
             .agg(F.max(F.struct("estimate_seq", "cost")).alias("last"))

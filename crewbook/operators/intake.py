@@ -196,12 +196,14 @@ def decide_requests(prepared: DataFrame, shifts: DataFrame,
 
 
 def stored_project(col: Column, case: str = "title") -> Column:
-    """The project text an accepted shift is stored with: ``title`` case or ``lower`` case, untrimmed."""
+    """The project text an accepted shift is stored with: ``title`` or ``lower`` case, or ``as_given``; untrimmed."""
+    if case == "as_given":
+        return col
     if case == "title":
         return title_case(col)
     if case == "lower":
         return lower_key(col)
-    raise ValueError(f"case must be 'title' or 'lower', not {case!r}")
+    raise ValueError(f"case must be 'title', 'lower' or 'as_given', not {case!r}")
 
 
 def decide_against(prepared: DataFrame, taken: DataFrame, order: Column | None = None,
@@ -277,6 +279,34 @@ def admit_shifts(requests: DataFrame, shifts: DataFrame, staff: DataFrame,
     return d.select(*DECISION_COLUMNS, *(["start_time", "end_time"] if with_times else []))
 
 
+FORM, CONSOLE = "form", "console"
+
+
+def prepare_two_channels(requests: DataFrame, staff: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Checked submissions of two channels, with ``channel`` and ``project`` as it will be stored.
+
+    A console entry names its worker by id and its date as ``DD-MM``; its
+    project is stored in lower case. Any other submission comes from the form,
+    where a name is picked from the roster (exact text; of namesakes, the last
+    one listed) and the date is the day of ``submitted_at``; its project is
+    stored in title case.
+    """
+    ref = unicode_trim(F.col("worker_ref"))
+    console = F.coalesce(ref.rlike(INTEGER_PATTERN), F.lit(False))
+    r = unique_requests(requests).withColumn("channel", F.when(console, F.lit(CONSOLE)).otherwise(F.lit(FORM)))
+    console = F.col("channel") == CONSOLE
+    key = F.when(console, ref.try_cast("bigint").cast("string")).otherwise(F.col("worker_ref"))
+    # References that cannot match get a key of their own kind, spread by ``seq``.
+    r = (r.withColumn("_kind", F.when(key.isNull(), F.lit("none")).when(console, F.lit("id")).otherwise(F.lit("name")))
+         .withColumn("_key", F.coalesce(key, F.col("seq").cast("string"))))
+    lookup = worker_lookup(staff).where("_kind = 'id'").unionByName(worker_lookup(staff, "exact_name"))
+    dated = (r.join(lookup, ["_kind", "_key"], "left").drop("_kind", "_key")
+             .withColumn("shift_date", F.when(console, day_month_date(F.col("date_text"), year))
+                         .otherwise(F.col("submitted_at").cast("date")))
+             .withColumn("project", F.when(console, lower_key(F.col("project"))).otherwise(title_case(F.col("project")))))
+    return with_time_columns(dated)
+
+
 def accepted_shifts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     """Ledger rows for accepted decisions, with the times exactly as typed."""
     times = unique_requests(requests, ["seq", "start_time", "end_time"])

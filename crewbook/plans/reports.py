@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crewbook.operators import audits, budgets as bud, costing, payroll, render
 from crewbook.sources.sinks import export_csv
 from crewbook.sources.tables import load_table, table_path
-from crewbook.session import work_dir
+from crewbook.session import checkpoint_dir, work_dir
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,12 +52,27 @@ def shift_report_export(spark: SparkSession, tables_dir: str, output_dir: str |
     The export holds worker, project, shift_date, hours and cost; the
     returned report keeps ``seq`` as well.
     """
-    report = shift_report(spark, tables_dir)
-    export_csv(report, output_dir or work_dir(spark, "shift_report_export"),
-               ["worker", "project", "shift_date", "hours", "cost"])
+    return _exported(shift_report(spark, tables_dir), output_dir or work_dir(spark, "shift_report_export"))
+
+
+def _exported(report: DataFrame, path: str) -> DataFrame:
+    """Export a sorted shift report; it is costed and sorted once, for the export and the result."""
+    checkpoint_dir(report.sparkSession)
+    report = report.checkpoint()
+    export_csv(report, path, ["worker", "project", "shift_date", "hours", "cost"])
     return report
 
 
+def weekly_shift_report(spark: SparkSession, tables_dir: str, week: dt.date = dt.date(2026, 4, 25),
+                        output_dir: str | None = None) -> DataFrame:
+    """The per-shift cost report of the Monday-to-Sunday week that holds ``week``, exported like the full one."""
+    monday = week - dt.timedelta(days=week.weekday())
+    shifts = _t(spark, tables_dir, "shifts").where(
+        F.col("shift_date").between(F.lit(monday), F.lit(monday + dt.timedelta(days=6))))
+    return _exported(payroll.shift_report(shifts, _t(spark, tables_dir, "staff")),
+                     output_dir or work_dir(spark, "weekly_shift_report"))
+
+
 def ledger_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` ledger rows in arrival order."""
     return payroll.ledger_preview(_t(spark, tables_dir, "shifts"), n)

@@ -80,6 +80,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("end_time", T.StringType()),
         T.StructField("entered_at", T.TimestampNTZType()),
     ]),
+    "worker_contracts": T.StructType([
+        T.StructField("contract_id", T.LongType()),
+        T.StructField("worker_id", T.LongType()),
+        T.StructField("contracted_hours", T.DecimalType(8, 2)),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+    ]),
 }
 
 
