@@ -11,9 +11,10 @@ without words, or a null one, has an empty set and is linked with nothing.
 * Each node is first compared with one partner, the bucket centre it shares most
   bands with. That joins a large group of near copies with one link per member.
 * Then the pairs of a bucket that are not yet connected are compared, so no link
-  between components is lost. Shingles that only one of these documents has bound
-  its similarity to every other one, which rules out most pairs among the more
-  heavily edited copies of one text. Signatures sort out others; full sets decide.
+  between components is lost. Counts of the shingles that a document shares with any
+  other bound its similarity to each of them, which rules out nearly all pairs among
+  the more heavily edited copies of one text. A pair is taken once, from the first
+  bucket it shares. Signatures sort out others; full sets decide.
 * Components: alternating large-star and small-star (``components``).
 
 Rows with a null ``doc_id`` are returned without a component, and kept.
@@ -35,6 +36,7 @@ from crewbook.llm.hashing import mix, shingle_set
 
 BANDS, ROWS = 64, 8
 _SKETCH = 256
+_PARTS = 64
 _BROADCAST_IDS = 200_000
 _rng = np.random.default_rng(11)
 _A = (_rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * 2 + 1).astype(np.uint32)[:, None]
@@ -88,17 +90,28 @@ def _of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _own_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, own``: how many of a document's shingles no other of these documents has."""
+def _shared_parts(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, parts``: how many of a document's shingles other documents here have too, in each of 64 parts.
+
+    A shingle's hash decides its part. Two documents have at most the lesser count of each part in common.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingle_set(text.as_py(), shingle_words).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc, np.int64)), pa.array(found)], ["node", "shingle"])
 
-    return (docs.mapInArrow(rows, "node long, shingle long").groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
-            .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    def counted(shingles: DataFrame, sign: int) -> DataFrame:
+        part = F.col("shingle").bitwiseAND(_PARTS - 1).cast("int").alias("part")
+        return shingles.groupBy("node", part).agg((F.count(F.lit(1)) * sign).cast("int").alias("n"))
+
+    shingles = stored(docs).mapInArrow(rows, "node long, shingle long")
+    own = (shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n"))
+           .where("n = 1").select("node", "shingle"))
+    found = (counted(shingles, 1).unionByName(counted(own, -1)).groupBy("node", "part").agg(F.sum("n").cast("int").alias("n"))
+             .groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("found")))
+    every = F.sequence(F.lit(0), F.lit(_PARTS - 1))
+    return found.select("node", F.transform(every, lambda part: F.coalesce(F.try_element_at("found", part), F.lit(0))).alias("parts"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -152,14 +165,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         F.max(F.struct("members", "component"))["component"].alias("main"),
         (F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("band", "main")
     labelled = stored(labelled.join(mixed, "band"))
-    own = _own_shingles(_of(docs, labelled.select(F.col("node").alias("doc_id")).distinct()), shingle_words)
-    labelled = labelled.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    parts = _shared_parts(_of(docs, labelled.select(F.col("node").alias("doc_id")).distinct()), shingle_words)
+    keys = nodes.join(parts, "node").select(
+        "node", "parts", F.aggregate("parts", F.lit(0), lambda total, n: total + n).alias("common"),
+        F.transform("bands", lambda band: F.hash(band)).alias("keys")).where(F.col("common") >= (threshold - 1e-9) * F.col("n"))
+    labelled = labelled.withColumn("band", F.hash("band")).join(keys, "node")
     others = labelled.where("component <> main").select(
-        "band", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "common", "component")])
-    most = F.least("common", "common_a")  # no pair has more shingles in common
+        "band", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "common", "component", "keys", "parts")])
+    least = (threshold - 1e-9) / (1 + threshold) * (F.col("n") + F.col("n_a"))  # shingles that a link has in common
+    both = F.aggregate(F.zip_with("parts_a", "parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     apart = ((F.col("component") != F.col("component_a"))
              & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("node_a")))
-             & (most >= (threshold - 1e-9) * (F.col("n") + F.col("n_a") - most)))
+             & (F.least("common", "common_a") >= least) & (both >= least)
+             & (F.array_intersect("keys_a", "keys")[0] == F.col("band")))  # a pair counts in the first bucket it shares
     pairs = others.join(labelled, "band").where(apart).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
     sketches = nodes.select("node", "sketch")
     likely = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
