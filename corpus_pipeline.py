@@ -17,6 +17,9 @@ from crewbook.llm.common import load
 from crewbook.llm.jobs import PIECE_MODEL
 from crewbook.session import work_dir
 
+LONG_WORDS = 50
+"""Repeated passages of more words than this are removed."""
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told: null texts, texts without letters and undecided ones go."""
@@ -35,13 +38,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without long repeated passages; documents with nothing else go."""
+    """Texts without repeated passages of more than 50 words; documents with nothing else go."""
     @F.pandas_udf("string")
     def as_text(kept: pd.Series) -> pd.Series:
         # A span can end inside a character; what is left of it goes with the passage.
         return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
 
-    cut = repeats.remove_repeats(docs).withColumn("_cut", F.size("removed") > 0)
+    cut = repeats.remove_repeats(docs, window=2 * LONG_WORDS + 1, over_words=LONG_WORDS).withColumn("_cut", F.size("removed") > 0)
     whole = F.when(F.col("_cut"), as_text(F.when(F.col("_cut"), F.col("kept")))).otherwise(F.col("text"))
     return (cut.withColumn("text", whole).where("not _cut or length(text) > 0")
             .withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars")))

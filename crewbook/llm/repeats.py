@@ -19,12 +19,14 @@ sparse suffix array:
 
 Results: a null text counts as empty; texts shorter than ``window`` bytes keep
 everything; repeated rows are copies of each other, so their long passages go;
-an empty table gives an empty result; other columns are passed through.
+an empty table gives an empty result; other columns are passed through. With
+``over_words``, a passage goes only if it has more words than that.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -35,11 +37,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from crewbook.llm.common import shuffle_partitions, stored
-from crewbook.llm.hashing import Hashes, mix
+from crewbook.llm.hashing import PUNCTUATION, Hashes, mix
 
 BLOCK = 16
 """Windows per block when a run is cut up."""
 
+_WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|[^\s\xe3-\xe9]+")
+"""A Chinese character or kana, which stand without spaces, or a string without white space."""
+
 _PIECE = 1 << 20
 _POS = np.uint64((1 << 24) - 1)
 _ROWS = "doc_id long, text_hash long, at long, lead long, whole long, bucket int"
@@ -246,10 +251,26 @@ def _merge(spans: list[dict]) -> list[tuple[int, int]]:
     return [(s, e) for s, e in merged]
 
 
-def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
+def _words(text: bytes, start: int, end: int) -> int:
+    """Words of ``text[start:end]``; a word that goes on beyond an end is not counted there."""
+    cut = sum(0 < at < len(text) and not PUNCTUATION[text[at - 1]] and not PUNCTUATION[text[at]] for at in (start, end))
+    return sum(1 for _ in _WORD.finditer(text, start, end)) - cut
+
+
+def _wordy(text: bytes, spans: list[dict], window: int, over_words: int) -> list[dict]:
+    """Stretches of ``text`` in which every window is repeated, if they have more than ``over_words`` words.
+
+    Passages that only touch or overlap by less than a window are separate stretches.
+    """
+    starts = _merge([{"start": s["start"], "end": s["end"] - window + 1} for s in spans])
+    return [{"start": a, "end": b + window - 1} for a, b in starts if _words(text, a, b + window - 1) > over_words]
+
+
+def remove_repeats(docs: DataFrame, window: int = 400, over_words: int = 0) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes) and ``removed`` (maximal removed byte spans).
 
-    ``docs`` needs ``doc_id`` (integer) and ``text``.
+    ``docs`` needs ``doc_id`` (integer) and ``text``. To find every passage of more than
+    ``over_words`` words, ``window`` must be at most ``2 * over_words + 1``: one-letter words and spaces.
     """
     body = F.coalesce("text", F.lit("")).cast("binary")
     keys = docs.select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc_id"),
@@ -267,7 +288,7 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
                 kept.append(None)
                 gone.append(None)
                 continue
-            merged = _merge(found)
+            merged = _merge(_wordy(text, found, window, over_words) if over_words else found)
             ends = [0, *(x for span in merged for x in span), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])))
             gone.append([{"start": a, "end": b} for a, b in merged])

@@ -1,4 +1,4 @@
-"""The stage that removes long repeats, where a removed span ends inside a character."""
+"""The stage that removes long repeats: which passages are long, and spans that end inside a character."""
 
 from __future__ import annotations
 
@@ -16,3 +16,19 @@ def test_spans_may_end_inside_a_character(spark):
     got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     # The letters share their first byte: the span takes half of the one after the passage, none of the one before.
     assert got == {0: ("plain text", 10), 1: (None, 0), 2: ("xétail", 6), 3: ("yèend", 5)}
+
+
+def test_repeats_of_over_fifty_words_go_however_short_the_words(spark):
+    rng = random.Random(9)
+
+    def passage(words, letters):
+        return " ".join("".join(rng.choices("abcdefg", k=letters)) for _ in range(words))
+
+    gone, stays = [passage(51, 1), passage(51, 5), passage(70, 4)], [passage(50, 5), passage(40, 12)]
+    # Each of these two is repeated, but they follow each other only once.
+    left, right = passage(30, 6), passage(30, 6)
+    texts = [f"{i} {p} {i}" for i, p in enumerate([*gone, *stays] * 2)] + [f"{left} {right}", f"P {left} Q", f"R {right} S"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got == {i: f"{i}{i}" if i in (0, 1, 2, 5, 6, 7) else t for i, t in enumerate(texts)}
