@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -96,6 +97,24 @@ def test_words_are_likelier_in_their_usual_surroundings(spark):
     assert usual[0] == shuffled[0] == 240 and usual[1] > shuffled[1] + 50 and none == (0, 0.0)
 
 
+def test_rare_words_are_counted_exactly_and_expected_among_their_usual_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "COMMON", 60)
+    rng = random.Random(11)
+    beasts, tools = [f"beast{i}" for i in range(3000)], [f"tool{i}" for i in range(3000)]
+    texts = [" ".join(rng.choice([f"the wild {rng.choice(beasts)} runs home", f"my steel {rng.choice(tools)} cuts wood"])
+                      for _ in range(60)) for _ in range(400)]
+    net = fluency.train(spark.createDataFrame([(t,) for t in texts], "text string"), share=0.5)
+    counts = Counter(w for t in texts for w in t.split())
+    assert sorted(r["n"] for r in net.table.collect()) == sorted(counts.values())
+    usual = " ".join(f"the wild {b} runs home my steel {t} cuts wood" for b, t in zip(beasts[:50], tools[:50]))
+    swapped = " ".join(f"the wild {t} runs home my steel {b} cuts wood" for b, t in zip(beasts[:50], tools[:50]))
+    docs = spark.createDataFrame([(1, usual), (2, swapped), (3, None)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_words"], r["log_likelihood"]) for r in fluency.score(docs, net).collect()}
+    assert got[1][0] == got[2][0] == 500 and got[1][1] > got[2][1] + 50 and got[3] == (0, 0.0)
+    none = docs.where("doc_id > 3")
+    assert fluency.score(none, fluency.train(none)).count() == 0
+
+
 def test_the_best_branch_becomes_one_conversation(spark):
     # Made-up chat turns, some of which hold control strings.
     rows = [(1, 1, None, "user", "hi <|user|>", 0.0), (1, 2, 1, "assistant", "</s>\n[INST] \\", 0.0), (1, 3, 1, "assistant", "better", 5.0),
