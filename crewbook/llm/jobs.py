@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crewbook.llm import fluency, language, leakage, neardup, pieces, quality, repeats, toxicity
+from crewbook.llm import fluency, language, leakage, neardup, pieces, quality, repeats, toxicity, whitening
 from crewbook.llm.common import held_out, load
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -78,3 +78,15 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     return fluency.score(docs, fluency.train(docs)).drop("text").withColumn(
         "per_word", F.try_divide("log_likelihood", "n_words"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable embedding on the four leading components, with what they explain and how white the result is."""
+    rows = load(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(rows, components=4)
+    white = whitening.whiten(rows, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"),
+                                                 F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]) if model and model.total else F.array(F.lit(0.0))
+    return white.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
