@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from crewbook.llm import language, leakage, neardup, pieces, repeats
@@ -39,14 +38,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without repeated passages of more than 50 words; documents with nothing else go."""
-    @F.pandas_udf("string")
-    def as_text(kept: pd.Series) -> pd.Series:
-        # A span can end inside a character; what is left of it goes with the passage.
-        return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
-
-    cut = repeats.remove_repeats(docs, window=2 * LONG_WORDS + 1, over_words=LONG_WORDS).withColumn("_cut", F.size("removed") > 0)
-    whole = F.when(F.col("_cut"), as_text(F.when(F.col("_cut"), F.col("kept")))).otherwise(F.col("text"))
-    return (cut.withColumn("text", whole).where("not _cut or length(text) > 0")
+    cut = repeats.remove_repeats(docs, window=2 * LONG_WORDS + 1, over_words=LONG_WORDS, as_text=True).withColumn("_cut", F.size("removed") > 0)
+    return (cut.withColumn("text", F.when(F.col("_cut"), F.col("kept")).otherwise(F.col("text"))).where("not _cut or length(text) > 0")
             .withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

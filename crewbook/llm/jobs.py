@@ -85,7 +85,7 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = load(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     model = whitening.fit(rows, components=4)
     white = whitening.whiten(rows, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"),
-                                                 F.posexplode("whitened").alias("place", "whitened"))
+                                                 F.posexplode_outer("whitened").alias("place", "whitened"))
     explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]) if model and model.total else F.array(F.lit(0.0))
     return white.select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",

@@ -266,9 +266,11 @@ def _wordy(text: bytes, spans: list[dict], window: int, over_words: int) -> list
     return [{"start": a, "end": b + window - 1} for a, b in starts if _words(text, a, b + window - 1) > over_words]
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, over_words: int = 0) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 400, over_words: int = 0, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes) and ``removed`` (maximal removed byte spans).
 
+    ``as_text`` gives ``kept`` as a string; what is left of a character in which a span ends goes with the span.
+
     ``docs`` needs ``doc_id`` (integer) and ``text``. To find every passage of more than
     ``over_words`` words, ``window`` must be at most ``2 * over_words + 1``: one-letter words and spaces.
     """
@@ -280,7 +282,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, over_words: int = 0) -> D
         spans, (F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("_id")) & (F.xxhash64("_body") == F.col("_hash")), "left")
     removed = "array<struct<start:long,end:long>>"
 
-    @F.pandas_udf(f"struct<kept:binary,removed:{removed}>")
+    kind = "string" if as_text else "binary"
+
+    @F.pandas_udf(f"struct<kept:{kind},removed:{removed}>")
     def cut_out(bodies, spans):
         kept, gone = [], []
         for text, found in zip(bodies, spans):
@@ -290,11 +294,14 @@ def remove_repeats(docs: DataFrame, window: int = 400, over_words: int = 0) -> D
                 continue
             merged = _merge(_wordy(text, found, window, over_words) if over_words else found)
             ends = [0, *(x for span in merged for x in span), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])))
+            left = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))
+            kept.append(left.decode("utf-8", "ignore") if as_text else left)
             gone.append([{"start": a, "end": b} for a, b in merged])
         return pd.DataFrame({"kept": kept, "removed": gone})
 
-    untouched = F.struct(F.col("_body").alias("kept"), F.array().cast(removed).alias("removed"))
+    # Filters on its result would otherwise run the function once more for every row.
+    cut_out = cut_out.asNondeterministic()
+    untouched = F.struct(F.col("_body").cast(kind).alias("kept"), F.array().cast(removed).alias("removed"))
     return (joined.withColumn("_out", F.when(F.col("spans").isNull(), untouched).otherwise(
         cut_out(F.when(F.col("spans").isNotNull(), F.col("_body")), "spans")))
             .select(*[docs[c] for c in docs.columns], "_out.kept", "_out.removed"))
