@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -90,7 +91,7 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
 def test_words_are_likelier_in_their_usual_surroundings(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choice(["red fox runs home", "big cat sits here", "old dog eats bread"]) for _ in range(60)) for _ in range(200)]
-    net = fluency.train(spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string"), share=0.5, rounds=2)
+    net = fluency.train(spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string"), every=1)
     mixed = texts[0].split()
     rng.shuffle(mixed)
     usual, shuffled, none = (net.score(t) for t in (texts[0], " ".join(mixed), None))
@@ -103,7 +104,7 @@ def test_rare_words_are_counted_exactly_and_expected_among_their_usual_neighbour
     beasts, tools = [f"beast{i}" for i in range(3000)], [f"tool{i}" for i in range(3000)]
     texts = [" ".join(rng.choice([f"the wild {rng.choice(beasts)} runs home", f"my steel {rng.choice(tools)} cuts wood"])
                       for _ in range(60)) for _ in range(400)]
-    net = fluency.train(spark.createDataFrame([(t,) for t in texts], "text string"), share=0.5)
+    net = fluency.train(spark.createDataFrame([(t,) for t in texts], "text string"), every=1)
     counts = Counter(w for t in texts for w in t.split())
     assert sorted(r["n"] for r in net.table.collect()) == sorted(counts.values())
     usual = " ".join(f"the wild {b} runs home my steel {t} cuts wood" for b, t in zip(beasts[:50], tools[:50]))
@@ -115,6 +116,12 @@ def test_rare_words_are_counted_exactly_and_expected_among_their_usual_neighbour
     assert fluency.score(none, fluency.train(none)).count() == 0
 
 
+def test_many_small_partitions_teach_the_network(spark):
+    texts = spark.createDataFrame([("red fox runs home " * 20,), ("big cat sits here " * 20,)] * 20, "text string").repartition(40)
+    net = fluency.train(texts)
+    assert net.score("red fox runs home " * 20)[1] > replace(net, near=net.near * 0).score("red fox runs home " * 20)[1] + 0.1
+
+
 def test_the_best_branch_becomes_one_conversation(spark):
     # Made-up chat turns, some of which hold control strings.
     rows = [(1, 1, None, "user", "hi <|user|>", 0.0), (1, 2, 1, "assistant", "</s>\n[INST] \\", 0.0), (1, 3, 1, "assistant", "better", 5.0),
