@@ -105,7 +105,7 @@ def _shared_parts(docs: DataFrame, shingle_words: int) -> DataFrame:
         part = F.col("shingle").bitwiseAND(_PARTS - 1).cast("int").alias("part")
         return shingles.groupBy("node", part).agg((F.count(F.lit(1)) * sign).cast("int").alias("n"))
 
-    shingles = stored(docs).mapInArrow(rows, "node long, shingle long")
+    shingles = docs.mapInArrow(rows, "node long, shingle long")
     own = (shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n"))
            .where("n = 1").select("node", "shingle"))
     found = (counted(shingles, 1).unionByName(counted(own, -1)).groupBy("node", "part").agg(F.sum("n").cast("int").alias("n"))
@@ -130,7 +130,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float, shingle_word
         return pd.Series(out, dtype=bool)
 
     pairs = stored(pairs)
-    texts = stored(_of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()))
+    texts = _of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return stored(pairs.join(left, "a").join(right, "b").where(linked("text_a", "text_b")).select("a", "b"))
 
