@@ -6,7 +6,7 @@ disk of the machine that plans the job, so paths are only looked up through Spar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 def _located(spark: SparkSession, path: str):
@@ -31,3 +31,41 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``, sorted; none if it does not exist."""
+    hadoop, system = _located(spark, path)
+    return sorted(f.getPath().getName() for f in system.listStatus(hadoop)) if system.exists(hadoop) else []
+
+
+def join_files(spark: SparkSession, folder: str, target: str, header: str) -> None:
+    """Write ``header`` and then the part files of ``folder``, in order, as the one file ``target``.
+
+    The bytes pass through a fixed buffer, so a file may be of any size. An existing target is an error.
+    """
+    jvm = spark.sparkContext._jvm
+    path, system = _located(spark, target)
+    out = system.create(path, False)
+    try:
+        out.write(bytearray(header.encode("utf-8")))
+        for name in names_in(spark, folder):
+            if name.startswith("part-"):
+                part = system.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+                finally:
+                    part.close()
+    finally:
+        out.close()
+
+
+def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not in the table ``stored``.
+
+    The range of the rows' keys filters the stored files first, so a few new rows do not read the keys of
+    the whole table. ``rows`` is evaluated once more for that range: pass rows that are cheap to read.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    near = stored.where(F.col(key).between(low, high)) if low is not None else stored.limit(0)
+    return rows.join(near.select(key), key, "left_anti")

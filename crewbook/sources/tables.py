@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from crewbook.sources.schemas import schema_of
 
@@ -32,3 +32,18 @@ def load_table(spark: SparkSession, name: str, path: str,
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     """Load several tables of one folder, in the order named."""
     return [load_table(spark, name, table_path(tables_dir, name)) for name in names]
+
+
+def read_csv_delivery(spark: SparkSession, name: str, path: str, multi_line: bool = True) -> DataFrame:
+    """Table ``name`` delivered as CSV text, with the column ``line``: the text of a malformed line, null for all others.
+
+    Fields come in the order of the declared schema; text may be quoted, with quotes inside doubled. A line is
+    malformed if it has more or fewer fields, or one that does not fit its column's type. Header lines are
+    recognised by their text, so one may stand in every file or only in the first. Quoted text may hold line breaks
+    unless ``multi_line`` is off; then large files are split between tasks.
+    """
+    columns = schema_of(name)
+    text = (spark.read.schema(T.StructType([*columns, T.StructField("line", T.StringType())]))
+            .options(header="false", mode="PERMISSIVE", columnNameOfCorruptRecord="line", multiLine=str(multi_line).lower(),
+                     quote='"', escape='"', encoding="UTF-8", lineSep="\n").csv(path))
+    return text.where(~F.col("line").eqNullSafe(",".join(columns.names)))

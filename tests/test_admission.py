@@ -124,3 +124,25 @@ def test_daily_runner_resumes_and_matches_the_set_based_job(spark, scratch):
     # ledger already books worker 1 on the 25th.
     assert (got[5], got[2], got[4], got[1], got[3], got[7]) == (
         "ACCEPTED", "CONFLICT", "CONFLICT", "ACCEPTED", "CONFLICT", "CONFLICT")
+
+
+def test_the_daily_job_goes_on_after_a_stop(spark, sf001, scratch):
+    whole = _spark(jobs.admit_shift_requests_by_day(spark, sf001))
+    for days_together, most in ((40, 3), (7, 12)):
+        out = os.path.join(scratch, str(days_together))
+        part = jobs.admit_shift_requests_by_day(spark, sf001, output_dir=out, days_together=days_together, most_batches=most).count()
+        assert 0 < part < len(whole)
+        # Stopped in the middle of a batch: its output is there, but not its marker.
+        last = max((name for name in os.listdir(os.path.join(out, "_done")) if name.isdigit()), key=int)
+        os.remove(os.path.join(out, "_done", last))
+        assert _spark(jobs.admit_shift_requests_by_day(spark, sf001, output_dir=out, days_together=1000)) == whole
+
+
+def test_a_batch_reads_only_its_own_submissions(spark, sf001, scratch):
+    from crewbook.streaming.daily import store_by_day
+
+    requests = load_table(spark, "shift_requests", table_path(sf001, "shift_requests"))
+    assert store_by_day(requests, scratch + "/r", 50) == store_by_day(requests, scratch + "/r", 50)
+    stored = spark.read.parquet(scratch + "/r")
+    assert stored.count() == requests.select("seq").distinct().count()
+    assert "PartitionFilters: [isnotnull(batch_id" in stored.where("batch_id = 2")._jdf.queryExecution().executedPlan().toString()

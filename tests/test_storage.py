@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 from decimal import Decimal
@@ -10,7 +11,8 @@ import pytest
 
 from crewbook.operators import budgets, ingest, intake as rules
 from crewbook.plans import intake, reports
-from crewbook.sources.storage import path_exists, read_stored, write_marker
+from crewbook.sources.sinks import append_by_key, export_csv
+from crewbook.sources.storage import path_exists, read_stored, without_stored, write_marker
 from crewbook.streaming import intake as s_intake, ledger as s_ledger
 from compare import norm
 
@@ -78,3 +80,41 @@ def test_a_worker_with_an_incomplete_second_row_is_reported(spark):
 def test_appending_accepted_shifts_twice_changes_nothing(spark, sf001, scratch):
     first, second = (intake.append_accepted_shifts(spark, sf001, output_dir=scratch).count() for _ in range(2))
     assert first == second
+
+
+def test_an_append_looks_up_only_files_in_the_range_of_its_keys(spark, scratch):
+    for start in (0, 1000, 2000):
+        append_by_key(spark.range(start, start + 100).withColumnRenamed("id", "seq"), scratch + "/t")
+    stored = read_stored(spark, scratch + "/t", "seq long")
+    new = without_stored(spark.range(2050, 2200).withColumnRenamed("id", "seq"), stored, "seq")
+    assert "GreaterThanOrEqual(seq,2050), LessThanOrEqual(seq,2199)" in new._jdf.queryExecution().executedPlan().toString()
+    assert append_by_key(spark.range(2050, 2200).withColumnRenamed("id", "seq"), scratch + "/t").count() == 400
+    assert append_by_key(spark.range(0).withColumnRenamed("id", "seq"), scratch + "/t").count() == 400
+
+
+def test_one_file_holds_the_whole_export_in_order(spark, scratch):
+    rows = spark.range(5000).selectExpr("id", "concat('Site, ', id, if(id % 7 = 0, '\"x\"', '')) project").repartition(9).orderBy("id")
+    export_csv(rows, scratch + "/report.csv", single_file=True)
+    with open(scratch + "/report.csv", newline="", encoding="utf-8") as text:
+        lines = list(csv.reader(text))
+    assert lines == [["id", "project"]] + [[str(r["id"]), r["project"]] for r in rows.collect()]
+    with pytest.raises(FileExistsError):
+        export_csv(rows, scratch + "/report.csv", single_file=True)
+
+
+def test_malformed_csv_lines_keep_their_text(spark, scratch):
+    # Made up for the test: one good line, then one of each kind of damage.
+    good = '1,7,"A ""site"",\nfloor 2 ",8.00,2026-04-01,"08:00",""'
+    bad = ['2,7,"Site",n/a,2026-04-01,,', '3,7,"Site",8.00,2026-02-30,,', '4,7,"Site"', '5,7,"Site",8.00,2026-04-01,,,x', "six,7,Site,1.00,2026-04-01,,"]
+    header = "seq,worker_id,project,hours,shift_date,start_time,end_time"
+    os.makedirs(scratch + "/in")
+    for name, lines in (("a.csv", [header, good, *bad]), ("b.csv", [header, good])):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    for _ in range(2):  # a second import of the same files adds nothing
+        got = intake.import_ledger_csv(spark, scratch + "/in", output_dir=scratch + "/out").collect()
+        loaded = [tuple(r) for r in got if r["status"] == "LOADED"]
+        assert loaded == [(1, "LOADED", 7, 'A "site",\nfloor 2 ', Decimal("8.00"), dt.date(2026, 4, 1), "08:00", None, None)]
+        assert sorted(r["line"] for r in got if r["status"] == "MALFORMED") == sorted(bad)
+        assert all(r[c] is None for r in got if r["line"] for c in ("worker_id", "project", "hours", "shift_date"))
+        assert spark.read.parquet(scratch + "/out/shifts").count() == 1
