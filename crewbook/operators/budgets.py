@@ -10,7 +10,7 @@ appear, unbudgeted spend does not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from crewbook.functions.numbers import parse_decimal
 from crewbook.functions.text import lower_key, unicode_trim
@@ -44,7 +44,7 @@ def spend_by_project_key(costed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("shifts_logged")))
 
 
-def _health(spent, budget, warning_share: str):
+def health(spent, budget, warning_share: str):
     """Status on exact amounts: usage > 100 is over, usage > 80 a warning.
 
     Comparing ``spent > budget`` is ``usage > 100`` without the rounding of a
@@ -57,6 +57,11 @@ def _health(spent, budget, warning_share: str):
             .otherwise(F.lit(HEALTHY)))
 
 
+def usage_percent(spent: Column, budget: Column) -> Column:
+    """Spend in percent of the budget; 0 for a budget of 0 or less."""
+    return F.when(budget > 0, spent.cast("double") / budget.cast("double") * 100).otherwise(F.lit(0.0))
+
+
 def budget_variance(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
                     warning_share: str = WARNING_SHARE) -> DataFrame:
     """One row per budget: spent, remaining, usage %, status and progress (0 to 1)."""
@@ -71,13 +76,13 @@ def variance_from_spend(budgets: DataFrame, spend: DataFrame,
     joined = b.join(spend, "project_key", "left")
     spent = F.coalesce(F.col("spent"), F.lit(0)).cast(SUM_COST_TYPE)
     budget = F.col("budget")
-    usage = F.when(budget > 0, spent.cast("double") / budget.cast("double") * 100).otherwise(F.lit(0.0))
+    usage = usage_percent(spent, budget)
     return joined.select(
         "project", "budget",
         spent.alias("spent"),
         (budget.try_cast(EXACT_BUDGET_TYPE) - spent.cast(EXACT_TYPE)).cast(SUM_COST_TYPE).alias("remaining"),
         usage.alias("usage"),
-        _health(spent, budget, warning_share).alias("status"),
+        health(spent, budget, warning_share).alias("status"),
         F.least(usage / 100, F.lit(1.0)).alias("progress"),
         F.coalesce(F.col("shifts_logged"), F.lit(0)).alias("shifts_logged"),
     )
