@@ -27,6 +27,12 @@ UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text in lower case. Fractions, superscripts and Roman numeral signs are not letters."""
+    found = _WORD.findall(text.lower())
+    return found if text.isascii() else [x for w in found if (x := w if w.isalpha() else "".join(filter(str.isalpha, w)))]
+
+
 def _grams(word: str, size: int) -> list[str]:
     """The ``size``-letter strings of a word between marks for its ends, each led by its size."""
     marked = f"<{word}>"
@@ -43,7 +49,7 @@ class LanguageModel:
 
     def score(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its probability."""
-        words = _WORD.findall(text.lower()) if text else []
+        words = _words(text) if text else []
         if not words or not self.languages:
             return UNKNOWN, 0.0
         found = [self.rows.get(w) for w in words]
@@ -78,7 +84,7 @@ def fit(labelled: DataFrame, docs_per_language: int = 3000, units: int = 240_000
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words = Counter(w for t in texts for w in _WORD.findall(t.lower()))
+                words = Counter(w for t in texts for w in _words(t))
                 seen = Counter(words)
                 for word, n in words.items():
                     for size in range(1, LONGEST + 1):

@@ -29,6 +29,10 @@ def test_language_backs_off_to_parts_of_words(spark):
     assert {r["lang_pred"] for r in language.predict(texts, nothing).collect()} == {"und"}
 
 
+def test_only_letters_make_words():
+    assert language._words("½ ² ① Ⅷ 7 _") == [] and language._words("x² l'Été 3D") == ["x", "l", "été", "d"]
+
+
 def test_pieces_maximise_the_score_and_decode_exactly():
     words = ["▁", "a", "b", "c", "ab", "bc", "▁a", "▁ab", "abc", "▁▁", "é"]
     rng = random.Random(4)
