@@ -96,6 +96,12 @@ def budget_tracker(budgets: DataFrame, shifts: DataFrame, staff: DataFrame,
     there is none; it never changes the status.
     """
     spend = spend_by_project_key(shift_costs(shifts, staff, keep=PROJECT_COLUMNS))
+    return tracker_from_spend(budgets, spend, estimates, warning_share)
+
+
+def tracker_from_spend(budgets: DataFrame, spend: DataFrame, estimates: DataFrame,
+                       warning_share: str = WARNING_SHARE) -> DataFrame:
+    """The tracker's columns for each budget row, given spend per project key."""
     report = variance_from_spend(budgets, spend, warning_share)
     est = estimates.select(F.col("project_key").alias("_key"), "estimated_cost")
     return (report.join(est, lower_key(F.col("project")) == F.col("_key"), "left")

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 from crewbook.plans import comparisons, cycle, intake, planning, reports, staffing
-from crewbook.streaming import intake as stream_intake, ledger as stream_ledger, planning as stream_planning
+from crewbook.streaming import intake as stream_intake, ledger as stream_ledger, planning as stream_planning, tracker
 
 TABLES = ["staff", "role_rates", "shifts", "shift_requests", "requirements", "blueprints", "budgets",
           "estimates", "budget_updates", "clock_entries", "worker_contracts"]
@@ -22,7 +22,7 @@ ORDERED = {"worker_project_summary", "shift_report_export", "format_shift_report
 
 def job(name):
     """The library job of that name."""
-    for module in (reports, planning, intake, comparisons, cycle, staffing, stream_ledger, stream_intake, stream_planning):
+    for module in (reports, planning, intake, comparisons, cycle, staffing, stream_ledger, stream_intake, stream_planning, tracker):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

@@ -128,7 +128,7 @@ def test_daily_runner_resumes_and_matches_the_set_based_job(spark, scratch):
 
 def test_the_daily_job_goes_on_after_a_stop(spark, sf001, scratch):
     whole = _spark(jobs.admit_shift_requests_by_day(spark, sf001))
-    for days_together, most in ((40, 3), (7, 12)):
+    for days_together, most in ((90, 2), (200, 1)):
         out = os.path.join(scratch, str(days_together))
         part = jobs.admit_shift_requests_by_day(spark, sf001, output_dir=out, days_together=days_together, most_batches=most).count()
         assert 0 < part < len(whole)
