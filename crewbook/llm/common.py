@@ -20,6 +20,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def side(df: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
+    """``df``, a few plain columns, stored as one side of a join: broadcast if it has at most ``broadcast_rows`` rows."""
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= broadcast_rows else df
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions the session asks for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -9,16 +9,32 @@ anchor too; a text without any spot has one that stands for the whole text.
 A fingerprint is the base64 form of the sorted 32-bit hashes of all spots: equal
 texts have equal fingerprints. Null texts count as empty. The likeness of two
 fingerprints is the Jaccard similarity of their sets.
+
+``similar_documents`` groups a whole corpus by that likeness:
+
+* Sets are partitioned by length, in steps of a factor of four; a set close enough to
+  the next step to have partners there is in both partitions.
+* In a partition, sets meet that share one of 24 keys, each made of four universal hash
+  minima. Two sets at likeness 0.8 share none three times in a million.
+* Each document is first compared with one other, the least of the bucket it shares most
+  keys with, so that a large group of copies costs one comparison a member. Then the
+  pairs of a bucket that are not yet connected are compared, one of equal sets each.
+* A pair is dropped on its lengths alone where these keep it below the threshold.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from crewbook.llm.common import side, stored
+from crewbook.llm.components import components
 from crewbook.llm.hashing import PUNCTUATION, mix, word_hashes
 
 ANCHORS = """
@@ -30,6 +46,8 @@ al como con de del el en es la las lo los no para por que se su un una y
 """Frequent function words of English, German, French and Spanish."""
 
 CHAIN = 2
+KEYS, MINIMA = 24, 4
+_SEEDS = mix(np.arange(1, KEYS * MINIMA + 1, dtype=np.uint64))[:, None]
 _ANCHORS = np.unique([word_hashes(w.encode(), PUNCTUATION)[0] for w in ANCHORS])
 
 
@@ -85,3 +103,77 @@ def add_fingerprints(docs: DataFrame, text: str, *others: str) -> DataFrame:
         return pd.DataFrame(rows, columns=names + near)
 
     return docs.withColumn("_out", compared(F.struct(text, *others))).select("*", "_out.*").drop("_out")
+
+
+def _keys(found: np.ndarray, at_least: float) -> np.ndarray:
+    """The keys of a set of spots in each partition of lengths where it can have partners."""
+    least = np.full(len(_SEEDS), np.iinfo(np.uint64).max)
+    for i in range(0, len(found), 1024):
+        least = np.minimum(least, mix(found[i:i + 1024].astype(np.uint64) + _SEEDS).min(axis=1))
+    keys = np.arange(1, KEYS + 1, dtype=np.uint64)
+    for row in least.reshape(KEYS, MINIMA).T:
+        keys = mix(keys + row)
+    longest = int(len(found) / at_least + 1e-9)
+    parts = {n.bit_length() // 2 for n in (len(found), longest)}
+    return np.concatenate([mix(keys + np.uint64(part)) for part in sorted(parts)]).view(np.int64)
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
+    """The pairs ``a, b`` of documents whose sets are at least that similar."""
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([likeness(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), at_least) >= at_least - 1e-12
+                          for x, y in zip(a, b)], dtype=bool)
+
+    left, right = (sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("found").alias(f"found_{x}")) for x in "ab")
+    near = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(at_least - 1e-12)
+    return stored(pairs.join(left, "a").join(right, "b").where(near).where(alike("found_a", "found_b")).select("a", "b"))
+
+
+def similar_documents(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
+    """``doc_id, group_id`` of every document of ``docs`` (``doc_id, text``) that resembles another one.
+
+    ``group_id`` is the least ``doc_id`` connected with the document by likenesses of ``at_least``
+    (0.8 or more). Rows with the same ``doc_id`` count as one document, those without one have no
+    group; empty and null texts resemble each other. An empty table has no groups.
+    """
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [_keys(spots(text.as_py()), at_least) for text in batch.column(1)]
+            if keys:
+                ids = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids)], ["key", "doc"])
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [spots(text.as_py()).astype("<u4") for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in found], pa.int32()), pa.array([s.tobytes() for s in found], pa.binary()),
+                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary())],
+                ["doc", "n", "found", "same"])
+
+    rows = docs.mapInArrow(keyed, "key long, doc long")
+    centres = rows.groupBy("key").agg(F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last").drop("last")
+    shared = stored(rows.join(centres, "key"))
+    met = docs.join(side(shared.select("doc").distinct()), "doc", "left_semi")
+    sets = stored(met.mapInArrow(whole, "doc long, n int, found binary, same binary"))
+
+    closest = (shared.where("doc <> centre").groupBy("doc", "centre").count()
+               .groupBy(F.col("doc").alias("a")).agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b")))
+    links = _alike(closest, sets, at_least)
+
+    # One of equal sets stands for all in a bucket. Its largest component is compared with the others, not with itself.
+    first = components(links).withColumnsRenamed({"node": "doc"})
+    labelled = shared.select("key", "doc").join(first, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    mixed = (labelled.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    kinds = stored(labelled.join(mixed, "key").join(sets.select("doc", "n", "same"), "doc")
+                   .groupBy("key", "main", "component", "n", "same").agg(F.min("doc").alias("doc")).drop("same"))
+    others = kinds.where("component <> main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n")])
+    apart = ((F.col("component") != F.col("component_a")) & ((F.col("component") == F.col("main")) | (F.col("doc") > F.col("doc_a")))
+             & (F.least("n", "n_a") >= F.greatest("n", "n_a") * F.lit(at_least - 1e-12)))
+    pairs = others.join(kinds, "key").where(apart).select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
+    links = links.unionByName(_alike(pairs, sets, at_least))
+    return components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
