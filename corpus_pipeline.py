@@ -22,7 +22,7 @@ LONG_WORDS = 50
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told: null texts, texts without letters and undecided ones go."""
-    model = language.fit(docs.select("text", "lang"))
+    model = language.fit(docs.select("doc_id", "text", "lang"))
     found = language.predict(docs.select(F.struct("*").alias("doc"), "text"), model)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select("doc.*")
 

@@ -49,7 +49,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document, learned from four fifths of the labelled ones."""
     docs = load(spark, tables_dir, "documents")
     out = held_out(F.col("doc_id"), 5, 0)
-    model = language.fit(docs.where(~out).select("text", "lang"))
+    model = language.fit(docs.where(~out).select("doc_id", "text", "lang"))
     return language.predict(docs.select("doc_id", out.alias("held_out"), "text"), model).drop("text")
 
 

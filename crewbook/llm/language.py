@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 LONGEST = 5
 UNKNOWN = "und"
@@ -67,19 +67,21 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def fit(labelled: DataFrame, docs_per_language: int = 3000, units: int = 240_000) -> LanguageModel:
+def fit(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the labelled rows.
 
-    At most about ``docs_per_language`` documents a language are used, chosen by a hash of their
-    text, and the model holds at most ``units`` words and n-grams, the most frequent ones.
+    At most about ``docs_per_language`` documents a language are used, chosen by a hash of all
+    columns of ``labelled``, so that copies of a text under other ids are chosen like other rows.
+    The model knows every word and n-gram that they hold more than once in a language.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
+    labelled = labelled.where("lang is not null and text is not null").select(
+        "text", "lang", F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)).alias("place"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], {}, np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(docs_per_language / n * 1e6))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")])
+    sample = labelled.where(F.col("place") < shares[F.col("lang")]).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,12 +95,7 @@ def fit(labelled: DataFrame, docs_per_language: int = 3000, units: int = 240_000
                 yield pd.DataFrame({"lang": lang, "unit": list(seen), "n": list(seen.values())})
 
     found = sample.mapInPandas(count, "lang string, unit string, n long").groupBy("lang", "unit").agg(F.sum("n").alias("n"))
-    kind = F.when(F.col("unit").rlike("^[0-9]"), F.substring("unit", 1, 1)).otherwise("w")
-    # Every kind of unit has an equal share of the room; the sample bounds the rows of this window.
-    room = max(units // (len(languages) * (LONGEST + 1)), 100)
-    order = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "unit")
-    top = (found.where("n > 1").withColumn("kind", kind).withColumn("rank", F.row_number().over(order))
-           .where(F.col("rank") <= room).select("lang", "unit", "n").toPandas())
+    top = found.where("n > 1").orderBy("unit", "lang").toPandas()  # bounded by the sample
     rows = {unit: i for i, unit in enumerate(dict.fromkeys(top["unit"]))}
     seen = np.zeros((len(rows), len(languages)))
     seen[top["unit"].map(rows).to_numpy(int), top["lang"].map(languages.index).to_numpy(int)] = top["n"]
@@ -114,7 +111,7 @@ def fit(labelled: DataFrame, docs_per_language: int = 3000, units: int = 240_000
 
 def predict(docs: DataFrame, model: LanguageModel, text: str | Column = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by ``units``
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it learned from
 
     @F.pandas_udf("struct<lang_pred:string,score:double>")
     def scored(texts: pd.Series) -> pd.DataFrame:
