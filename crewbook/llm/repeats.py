@@ -108,11 +108,11 @@ def _blocks(text: bytes, places: np.ndarray, leads: np.ndarray, window: int, wid
         yield _pack(s + base, e - s, leader[run[here]] - base - s), core, whole
 
 
-def _bucket(lead: np.ndarray, whole: np.ndarray, doc: np.ndarray, splitters: list[tuple], leads: np.ndarray) -> np.ndarray:
+def _bucket(lead: np.ndarray, whole: np.ndarray, doc: np.ndarray, at: np.ndarray, splitters: list[tuple], leads: np.ndarray) -> np.ndarray:
     """Bucket of each row: splitters are compared by leading tokens, ties by the rest."""
     low, high = np.searchsorted(leads, lead, "left"), np.searchsorted(leads, lead, "right")
     for i in np.flatnonzero(low != high):
-        low[i] = bisect_left(splitters, (int(lead[i]), int(whole[i]), int(doc[i])))
+        low[i] = bisect_left(splitters, (int(lead[i]), int(whole[i]), int(doc[i]), int(at[i])))
     return low.astype(np.int32)
 
 
@@ -130,7 +130,7 @@ def _suffixes(docs: DataFrame, cut, splitters: list[tuple]) -> DataFrame:
                 for at, lead, whole in cut(*values[2:]):
                     lead, whole, same_doc = lead.view(np.int64), whole.view(np.int64), np.full(len(at), doc)
                     parts.append((same_doc, np.full(len(at), values[1]), at, lead, whole,
-                                  _bucket(lead, whole, same_doc, splitters, leads)))
+                                  _bucket(lead, whole, same_doc, at, splitters, leads)))
                     held += len(at)
                 if held > 200_000 or parts and i == batch.num_rows - 1:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
@@ -188,8 +188,9 @@ def _compare(suffixes: DataFrame, buckets: int) -> DataFrame:
 
 
 def _splitters(rows: DataFrame, buckets: int) -> list[tuple]:
-    """``buckets - 1`` evenly spaced rows of a sorted sample."""
-    sample = sorted(tuple(r) for r in rows.select("lead", "whole", "doc_id").collect())
+    """``buckets - 1`` evenly spaced rows of a sorted sample: at most 100 of ``rows`` a bucket, chosen by hash."""
+    chosen = rows.select("lead", "whole", "doc_id", "at").orderBy(F.xxhash64("doc_id", "text_hash", "at"), "at").limit(100 * buckets)
+    sample = sorted(tuple(r) for r in chosen.collect())
     return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
 
 
@@ -201,10 +202,10 @@ def _spread(suffixes: DataFrame, buckets: int) -> DataFrame:
     leads = np.array([s[0] for s in splitters], np.int64)
 
     @F.pandas_udf("int")
-    def bucket(lead: pd.Series, whole: pd.Series, doc: pd.Series) -> pd.Series:
-        return pd.Series(_bucket(lead.to_numpy(), whole.to_numpy(), doc.to_numpy(), splitters, leads))
+    def bucket(lead: pd.Series, whole: pd.Series, doc: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series(_bucket(*(c.to_numpy() for c in (lead, whole, doc, at)), splitters, leads))
 
-    return suffixes.withColumn("bucket", bucket("lead", "whole", "doc_id"))
+    return suffixes.withColumn("bucket", bucket("lead", "whole", "doc_id", "at"))
 
 
 def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
@@ -217,7 +218,7 @@ def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
     runs = functools.partial(_runs, window=window, gram=gram)
     # About 8 sampled texts a bucket, and an eighth of their suffixes.
     share = min(1.0, 8 * buckets / max(texts.count(), 1))
-    sample = long_texts.where(F.pmod("text_hash", F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = long_texts.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1_000_000)) < int(share * 1_000_000))
     spread = _suffixes(sample, runs, []).where(F.pmod(F.xxhash64("doc_id", "at"), F.lit(8)) == 0)
     splitters = _splitters(spread, buckets)
     found = _compare(_suffixes(long_texts, runs, splitters), buckets)
