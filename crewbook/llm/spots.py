@@ -19,7 +19,8 @@ fingerprints is the Jaccard similarity of their sets.
 * Each document is first compared with one other, the least of the bucket it shares most
   keys with, so that a large group of copies costs one comparison a member. Then the
   pairs of a bucket that are not yet connected are compared, one of equal sets each.
-* A pair is dropped on its lengths alone where these keep it below the threshold.
+* A pair is dropped without comparing its sets where their lengths, or the number of spots
+  that each has in common with any other set, keep it below the threshold.
 """
 
 from __future__ import annotations
@@ -130,6 +131,30 @@ def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
     return stored(pairs.join(left, "a").join(right, "b").where(near).where(alike("found_a", "found_b")).select("a", "b"))
 
 
+def _common(sets: DataFrame) -> DataFrame:
+    """``doc, n, common, parts``: how many spots of each set other sets here have too, in all and in each of 64 parts.
+
+    A spot's hash decides its part. Two sets have at most the lesser count of each part in common.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, found in zip(batch.column(0), batch.column(1)):
+                found = np.frombuffer(found.as_py(), "<u4").astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc.as_py())), pa.array(found)], ["doc", "spot"])
+
+    @F.pandas_udf("array<int>")
+    def counts(found: pd.Series, own: pd.Series) -> pd.Series:
+        rest = [np.setdiff1d(np.frombuffer(x, "<u4"), [] if y is None else y) for x, y in zip(found, own)]
+        return pd.Series([np.bincount(spots.astype(np.int64) % 64, minlength=64) for spots in rest])
+
+    kinds = sets.groupBy("same").agg(F.min_by(F.struct("doc", "n", "found"), "doc").alias("one")).select("one.*")
+    own = (kinds.select("doc", "found").mapInArrow(rows, "doc long, spot long").groupBy("spot")
+           .agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("sets")).where("sets = 1")
+           .groupBy("doc").agg(F.collect_list("spot").alias("own")))
+    return (kinds.join(own, "doc", "left").select("doc", "n", counts("found", "own").alias("parts"))
+            .withColumn("common", F.aggregate("parts", F.lit(0), lambda total, n: total + n)))
+
+
 def similar_documents(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
     """``doc_id, group_id`` of every document of ``docs`` (``doc_id, text``) that resembles another one.
 
@@ -160,20 +185,26 @@ def similar_documents(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
     met = docs.join(side(shared.select("doc").distinct()), "doc", "left_semi")
     sets = stored(met.mapInArrow(whole, "doc long, n int, found binary, same binary"))
 
+    # The least document of equal sets stands for all of them.
+    twins = stored(sets.groupBy("same").agg(F.min("doc").alias("least")).join(sets.select("same", "doc"), "same").drop("same"))
+    shared = stored(shared.join(side(twins.where("doc = least").select("doc").distinct()), "doc", "left_semi"))
     closest = (shared.where("doc <> centre").groupBy("doc", "centre").count()
                .groupBy(F.col("doc").alias("a")).agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b")))
-    links = _alike(closest, sets, at_least)
+    links = twins.where("doc > least").select(F.col("doc").alias("a"), F.col("least").alias("b")).unionByName(_alike(closest, sets, at_least))
 
-    # One of equal sets stands for all in a bucket. Its largest component is compared with the others, not with itself.
+    # The largest component of a bucket is compared with the others, not with itself.
     first = components(links).withColumnsRenamed({"node": "doc"})
     labelled = shared.select("key", "doc").join(first, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = (labelled.groupBy("key", "component").count().groupBy("key")
              .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    kinds = stored(labelled.join(mixed, "key").join(sets.select("doc", "n", "same"), "doc")
-                   .groupBy("key", "main", "component", "n", "same").agg(F.min("doc").alias("doc")).drop("same"))
-    others = kinds.where("component <> main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n")])
+    labelled = stored(labelled.join(mixed, "key"))
+    common = _common(sets.join(side(labelled.select("doc").distinct()), "doc", "left_semi"))
+    labelled = stored(labelled.join(common.where(F.col("common") >= F.col("n") * F.lit(at_least - 1e-9)), "doc"))
+    others = labelled.where("component <> main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n", "common", "parts")])
+    least = (F.col("n") + F.col("n_a")) * F.lit((at_least - 1e-9) / (1 + at_least))  # spots that similar sets have in common
+    both = F.aggregate(F.zip_with("parts_a", "parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     apart = ((F.col("component") != F.col("component_a")) & ((F.col("component") == F.col("main")) | (F.col("doc") > F.col("doc_a")))
-             & (F.least("n", "n_a") >= F.greatest("n", "n_a") * F.lit(at_least - 1e-12)))
-    pairs = others.join(kinds, "key").where(apart).select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
+             & (F.least("common", "common_a") >= least) & (both >= least))
+    pairs = others.join(labelled, "key").where(apart).select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
     links = links.unionByName(_alike(pairs, sets, at_least))
     return components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
