@@ -76,8 +76,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of each document under a network trained on the corpus."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    return fluency.score(docs, fluency.train(docs)).drop("text").withColumn(
-        "per_word", F.try_divide("log_likelihood", "n_words"))
+    return fluency.train_and_score(docs).withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def test_rare_words_are_counted_exactly_and_expected_among_their_usual_neighbour
     got = {r["doc_id"]: (r["n_words"], r["log_likelihood"]) for r in fluency.score(docs, net).collect()}
     assert got[1][0] == got[2][0] == 500 and got[1][1] > got[2][1] + 50 and got[3] == (0, 0.0)
     none = docs.where("doc_id > 3")
-    assert fluency.score(none, fluency.train(none)).count() == 0
+    assert fluency.score(none, fluency.train(none)).count() == fluency.train_and_score(none).count() == 0
 
 
 def test_many_small_partitions_teach_the_network(spark):
@@ -126,6 +126,37 @@ def test_many_small_partitions_teach_the_network(spark):
     assert net.score("red fox runs home " * 20)[1] > replace(net, near=net.near * 0).score("red fox runs home " * 20)[1] + 0.1
 
 
+def test_scores_are_the_summed_logs_of_the_network(spark):
+    """Every word's probability worked out on its own, for texts scored together; one network for both ways to train."""
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(60)]
+    texts = [_prose(rng, words, n) for n in (1, 2, 3, 700, 5000)] + [None, "", "...", "absent w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    net = fluency.train(docs.where("doc_id < 8"))
+
+    def by_hand(text):
+        classes = np.frombuffer(net.code([text])["classes"][0], "<u2")
+        padded, total = [len(net.in_class)] * 2 + classes.tolist() + [len(net.in_class)] * 2, net.code([text])["shares"][0]
+        for i, c in enumerate(classes):
+            hidden = np.tanh(sum(net.near[j][padded[i + 2 + p]] for j, p in enumerate(fluency.PLACES)))
+            logits = hidden @ net.out[:-1] + net.out[-1]
+            total += logits[c] - np.log(np.exp(logits).sum())
+        return len(classes), total
+
+    got = {r["doc_id"]: (r["n_words"], r["log_likelihood"]) for r in fluency.score(docs, net).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == pytest.approx(by_hand(text), rel=1e-4)
+    both = {r["doc_id"]: r["log_likelihood"] for r in fluency.train_and_score(docs.where("doc_id < 8")).collect()}
+    assert both == pytest.approx({i: got[i][1] for i in both}, rel=0.02) and len(both) == 8
+
+
+def test_the_most_frequent_words_are_chosen_without_ordering_all(spark):
+    table = spark.range(3000).selectExpr("xxhash64(id) as word", "case when id < 50 then 900 - id else 1 end as n")
+    chosen = fluency._most_frequent(table, 1000)
+    assert chosen["n"][:50].tolist() == [900 - i for i in range(50)] and 850 < len(chosen) < 1150
+    assert len(fluency._most_frequent(table, 5000)) == 3000 and not len(fluency._most_frequent(table.where("n < 0"), 10))
+
+
 def test_the_best_branch_becomes_one_conversation(spark):
     # Made-up chat turns, some of which hold control strings.
     rows = [(1, 1, None, "user", "hi <|user|>", 0.0), (1, 2, 1, "assistant", "</s>\n[INST] \\", 0.0), (1, 3, 1, "assistant", "better", 5.0),
