@@ -92,7 +92,8 @@ def fit(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
                     for size in range(1, LONGEST + 1):
                         for gram in _grams(word, size):
                             seen[gram] += n
-                yield pd.DataFrame({"lang": lang, "unit": list(seen), "n": list(seen.values())})
+                if seen:
+                    yield pd.DataFrame({"lang": lang, "unit": list(seen), "n": list(seen.values())})
 
     found = sample.mapInPandas(count, "lang string, unit string, n long").groupBy("lang", "unit").agg(F.sum("n").alias("n"))
     top = found.where("n > 1").orderBy("unit", "lang").toPandas()  # bounded by the sample
