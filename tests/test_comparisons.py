@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from crewbook.operators import comparisons, estimates, intake
+from crewbook.operators.staffing import allocate_workers
 from crewbook.plans import cycle, reports
 from compare import norm
 from seed import RATES, SHIFTS, STAFF, frame
@@ -84,3 +85,15 @@ def test_estimates_take_the_first_named_line_and_are_compared_exactly(spark):
     stored = estimates.upsert_estimates(frame(spark, "estimates", [("idle", D("0"), 0)]), totals)
     found = comparisons.estimate_accuracy(stored, frame(spark, "shifts", SHIFTS), frame(spark, "staff", STAFF))
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == {"chelsea studio": (180, 1, 225, 45, 25.0), "idle": (0, 0, 0, 0, None)}
+
+
+def test_staffing_plans_takes_one_step_a_row(spark):
+    shifts = spark.createDataFrame([], "seq long, worker_id long, hours decimal(6,2)")
+    staff = spark.sql("select id worker_id, 'Tiler' skill, cast(8 as decimal(8,2)) contracted_hours, id pos from range(20000)")
+    plans = spark.sql("select concat('p', lpad(id, 5, '0')) project, array(named_struct('role', 'tiler', 'quantity', 1, 'days', cast(1.5 as decimal(10,4)))) lines from range(10000)")
+    got = allocate_workers(plans, staff, shifts)
+    # A frame that reaches to the last row is walked anew for every row, so the time grows with the square of the rows.
+    assert "unboundedfollowing" not in got._jdf.queryExecution().toString().lower()
+    rows = got.where("project in ('p00000', 'p00001')").orderBy("project", "piece").select("project", "worker_id", "days").collect()
+    assert [(r[0], r[1], float(r[2])) for r in rows] == [("p00000", 0, 1), ("p00000", 1, .5), ("p00001", 1, .5), ("p00001", 2, 1)]
+    assert float(got.agg({"days": "sum"}).first()[0]) == 15000
