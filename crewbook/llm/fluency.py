@@ -9,9 +9,9 @@ neighbours. The number of classes grows with the corpus, and
 gives the first factor, the word counts the second.
 
 The network has one table of hidden activations for each neighbour's place and one
-softmax layer. It is trained in numpy on all documents, each of which gives a fixed
-share of its words: every task improves a copy of the weights on its own documents,
-and the copies are averaged by their number of words. The network only needs the
+softmax layer. It is trained in numpy on every word of all documents: every task
+improves a copy of the weights on its own documents, and the copies are averaged by
+their number of words. The network only needs the
 classes of a text's words, two bytes each, so texts are read and joined to the word
 table once (``train_and_score``).
 
@@ -36,7 +36,7 @@ from crewbook.llm.hashing import PUNCTUATION, word_hashes
 HIDDEN = 32
 PLACES = (-2, -1, 1, 2)
 GROUPED = 20_000
-"""The most frequent words form the classes."""
+"""The centres of the classes start at words among so many of the most frequent ones; all words then move them."""
 COMMON = 100_000
 """About so many of the most frequent words travel with the network; documents look up all others in the table by a join."""
 _BATCH, _SIDE, _HELD, _ADDERS, _PIECE, _TEXTS = 2048, 6, 1_000_000, 16, 100_000, 1000
@@ -124,17 +124,34 @@ class Classes:
         return np.where(self.own[place] == words["word"], place, len(self.own) + self.nearest(self.points(words)))
 
 
-def _classes(top: pd.DataFrame, total: int) -> Classes:
-    """Classes from the most frequent words (``top``); their number grows with the ``total`` count of words."""
-    half = max(32, int(total ** 0.3)) // 2
+def _classes(words: DataFrame, top: pd.DataFrame) -> Classes:
+    """Classes of all ``words``, whose number grows with the count of running words.
+
+    The most frequent words (``top``) have one each. The others are grouped around centres, which start at
+    frequent words and move ten times to the middle of all the words nearest to them.
+    """
+    half = max(32, int((words.agg(F.sum("n")).first()[0] or 0) ** 0.3)) // 2
     own, rest = top["word"].to_numpy()[:half], top[half:]
-    points, weights = Classes.points(rest), rest["n"].to_numpy() ** 0.5
-    found = Classes(own, points[np.linspace(0, len(rest) - 1, half).astype(int)] if len(rest) else np.zeros((1, 2 * _SIDE), np.float32))
-    for _ in range(10 if len(rest) else 0):
-        near = found.nearest(points)
-        size = np.bincount(near, weights, half)
-        sums = np.stack([np.bincount(near, weights * x, half) for x in points.T], axis=1)
-        found.centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-9)[:, None], found.centres).astype(np.float32)
+    if not len(rest):
+        return Classes(own, np.zeros((1, 2 * _SIDE), np.float32))
+    found = Classes(own, Classes.points(rest)[np.linspace(0, len(rest) - 1, half).astype(int)])
+
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((half, 1 + 2 * _SIDE))
+        for batch in batches:
+            batch = batch[~batch["word"].isin(found.own)]
+            points, weights = Classes.points(batch), batch["n"].to_numpy() ** 0.5
+            near = found.nearest(points)
+            sums += np.stack([np.bincount(near, weights * x, half) for x in (1, *points.T)], axis=1)
+        yield pd.DataFrame(sums, columns=["size", *_SUMS]).assign(centre=range(half))
+
+    kind = ", ".join(f"{c} double" for c in ("size", *_SUMS)) + ", centre int"
+    for _ in range(10):
+        sums = (words.mapInPandas(gathered, kind).groupBy("centre").agg(*[F.sum(c).alias(c) for c in ("size", *_SUMS)])
+                .where("size > 0").toPandas())
+        centres = found.centres.copy()
+        centres[sums["centre"]] = sums[_SUMS].to_numpy() / sums[["size"]].to_numpy()
+        found = Classes(own, centres)
     return found
 
 
@@ -182,11 +199,14 @@ class Network:
         return np.frombuffer(edge + b"".join(x for text in coded for x in (text, edge)), "<u2")
 
     def forward(self, around: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden activations (with a constant one) and the classes' logits, small enough for ``exp``."""
+        """Hidden activations (with a constant one) and the classes' logits, small enough for ``exp``.
+
+        Learning leaves the mean of a word's logits as it is, so they never all get too low for ``exp``.
+        """
         hidden = np.ones((len(around[0]), HIDDEN + 1), np.float32)
         hidden[:, :-1] = np.tanh(sum(self.near[i][c] for i, c in enumerate(around)))
         logits = hidden @ self.out
-        if np.abs(self.out).sum(axis=0).max() > 80:
+        if logits.size and logits.max() > 80:
             logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits
 
@@ -219,9 +239,9 @@ class Network:
         back = (error @ self.out[:-1].T) * (1 - hidden[:, :-1] ** 2)
         self.out -= rate * (hidden.T @ error)
         for i, c in enumerate(around):
-            here = np.zeros((len(self.in_class) + 1, len(c)), np.float32)
-            here[c, np.arange(len(c))] = 1
-            self.near[i] -= rate * (here @ back)
+            order = np.argsort(c, kind="stable")
+            found, first = np.unique(c[order], return_index=True)
+            self.near[i][found] -= rate * np.add.reduceat(back[order], first)
 
 
 def _coded(docs: DataFrame, net: Network) -> DataFrame:
@@ -263,7 +283,7 @@ def _untrained(docs: DataFrame) -> Network:
     words = stored(docs.select("text").mapInPandas(_profiles, f"word long, n long, {sums}").groupBy("word")
                    .agg(*[F.sum(c).alias(c) for c in ("n", *_SUMS)]))
     common = _most_frequent(words, max(COMMON, GROUPED))
-    groups = _classes(common[:GROUPED], words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    groups = _classes(words, common[:GROUPED])
 
     def classed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -324,8 +344,8 @@ def _scored(coded: DataFrame, net: Network) -> DataFrame:
                         (F.col("_coded.shares") + likelihood("_coded.classes")).alias("log_likelihood"))
 
 
-def train(docs: DataFrame, every: int = 10, rate: float = 2.0) -> Network:
-    """Word counts and classes over all of ``docs`` (``text``), and weights learned by predicting every tenth word."""
+def train(docs: DataFrame, every: int = 1, rate: float = 2.0) -> Network:
+    """Word counts and classes over all of ``docs`` (``text``), and weights learned by predicting every word (or every ``every``-th)."""
     net = _untrained(docs)
     return _trained(_coded(docs.select("text"), net), net, every, rate)
 
@@ -335,7 +355,7 @@ def score(docs: DataFrame, net: Network) -> DataFrame:
     return _scored(_coded(docs, net), net)
 
 
-def train_and_score(docs: DataFrame, every: int = 10, rate: float = 2.0) -> DataFrame:
+def train_and_score(docs: DataFrame, every: int = 1, rate: float = 2.0) -> DataFrame:
     """``docs`` without ``text``, scored by a network trained on them; the same result as ``train`` and ``score``."""
     net = _untrained(docs)
     coded = stored(_coded(docs, net).drop("text"))

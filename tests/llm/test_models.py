@@ -126,6 +126,24 @@ def test_many_small_partitions_teach_the_network(spark):
     assert net.score("red fox runs home " * 20)[1] > replace(net, near=net.near * 0).score("red fox runs home " * 20)[1] + 0.1
 
 
+def test_every_word_teaches_the_network(spark):
+    """In a text that repeats ten words, each is learned, not only the first of the ten."""
+    text = "one two three four five six seven eight nine ten " * 50
+    net = fluency.train(spark.createDataFrame([(text,)] * 80, "text string").coalesce(1))
+    words, likelihood = net.score(text)
+    assert words == 500 and likelihood > -0.5 * words
+
+
+def test_classes_are_formed_by_all_words(spark):
+    """All centres start at the one frequent word left over, far from the rare words; one moves to the middle of these."""
+    rows = [(i, 1000 - i if i <= 17 else i % 7 + 1, *[9830 if i == 17 else i * j % 5 for j in range(12)]) for i in range(1, 300)]
+    table = spark.createDataFrame(rows, ["word", "n", *fluency._SUMS])
+    found = fluency._classes(table, table.where("word <= 17").toPandas())
+    rare = table.where("word > 17").toPandas()
+    middle = np.average(fluency.Classes.points(rare), axis=0, weights=rare["n"] ** 0.5)
+    assert found.own.tolist() == list(range(1, 17)) and np.allclose(found.centres[0], middle, atol=1e-4)
+
+
 def test_scores_are_the_summed_logs_of_the_network(spark):
     """Every word's probability worked out on its own, for texts scored together; one network for both ways to train."""
     rng = random.Random(12)
