@@ -50,6 +50,12 @@ def test_headcount_within_five_percent(spark, odd):
         assert abs(approx[k][0] - w) <= 0.05 * w and approx[k][1] == n
 
 
+def test_headcount_keeps_one_sketch_a_project_small(spark, odd):
+    """Thousands of fixed counters for each project would fill the memory of a task; a sketch is one growing value."""
+    plan = audits.approx_project_headcount(_t(spark, odd, "shifts"))._jdf.queryExecution().sparkPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_quantiles_within_one_percent_rank(spark, sf01):
     shifts, staff = _t(spark, sf01, "shifts"), _t(spark, sf01, "staff")
     got = {r["project_key"]: r for r in audits.shift_hours_quantiles(shifts, staff).collect()}
