@@ -7,8 +7,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from crewbook.operators.intake import decide_against, prepared_requests
 from crewbook.plans import intake, planning, reports
+from crewbook.sources.tables import load_table, read_tables, table_path
 
 JOBS = {name: fn for module in (reports, planning, intake)
         for name, fn in vars(module).items()
@@ -42,6 +45,24 @@ def test_plan_shape(spark, sf001, scratch, name):
         assert unpartitioned == []
 
 
+def test_worker_days_are_gathered_once(spark, sf001):
+    """Booked days and the requests for them meet in one shuffle by worker-day."""
+    requests, shifts, staff = read_tables(spark, sf001, "shift_requests", "shifts", "staff")
+    plan = _plan(decide_against(prepared_requests(requests, staff), shifts.select("worker_id", "shift_date", F.col("project").alias("booked_project"))))
+    assert len(re.findall(r"Exchange hashpartitioning\(_jw#\w+, _jd#", plan)) == 1
+
+
+def test_daily_batches_look_up_no_other_batch(spark, sf001, scratch, monkeypatch):
+    """Submissions are stored once each, so that none need be compared with those of other batches."""
+    def looked_up(*_):
+        raise AssertionError("submissions were looked up")
+
+    monkeypatch.setattr("crewbook.streaming.intake._undecided", looked_up)
+    requests = load_table(spark, "shift_requests", table_path(sf001, "shift_requests"))
+    decided = intake.admit_shift_requests_by_day(spark, sf001, output_dir=os.path.join(scratch, "daily"))
+    assert decided.count() == requests.select("seq").distinct().count()
+
+
 def test_scan_prunes_columns_and_pushes_the_plan_filter(spark, sf001):
     plan = _plan(planning.project_plan_lookup(spark, sf001))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(project,Harbour Tower Fit-Out\)", plan)
