@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crewbook.operators.intake import decide_against, prepared_requests
+from crewbook.operators.costing import unique_shifts
+from crewbook.operators.intake import decide_against, prepared_requests, unique_requests
 from crewbook.plans import intake, planning, reports
 from crewbook.sources.tables import load_table, read_tables, table_path
 
@@ -45,6 +46,13 @@ def test_plan_shape(spark, sf001, scratch, name):
         assert unpartitioned == []
 
 
+def test_copies_are_merged_after_the_shuffle_only(spark, sf001):
+    """Merging them while a file is read would hold that part of the file in a task's memory."""
+    for name, unique in (("shift_requests", unique_requests), ("shifts", unique_shifts)):
+        plan = _plan(unique(load_table(spark, name, table_path(sf001, name))))
+        assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(seq")
+
+
 def test_worker_days_are_gathered_once(spark, sf001):
     """Booked days and the requests for them meet in one shuffle by worker-day."""
     requests, shifts, staff = read_tables(spark, sf001, "shift_requests", "shifts", "staff")
