@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 LONGEST = 5
@@ -96,10 +98,12 @@ def fit(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
                     yield pd.DataFrame({"lang": lang, "unit": list(seen), "n": list(seen.values())})
 
     found = sample.mapInPandas(count, "lang string, unit string, n long").groupBy("lang", "unit").agg(F.sum("n").alias("n"))
-    top = found.where("n > 1").orderBy("unit", "lang").toPandas()  # bounded by the sample
-    rows = {unit: i for i, unit in enumerate(dict.fromkeys(top["unit"]))}
+    # Bounded by the sample; Arrow columns take a fraction of the memory of row objects.
+    top = found.where("n > 1").toArrow().sort_by([("unit", "ascending"), ("lang", "ascending")])
+    units = top["unit"].combine_chunks().dictionary_encode()
+    rows = {unit: i for i, unit in enumerate(units.dictionary.to_pylist())}
     seen = np.zeros((len(rows), len(languages)))
-    seen[top["unit"].map(rows).to_numpy(int), top["lang"].map(languages.index).to_numpy(int)] = top["n"]
+    seen[units.indices.to_numpy(), pc.index_in(top["lang"], pa.array(languages, top["lang"].type)).to_numpy()] = top["n"].to_numpy()
     kinds = np.array([int(u[0]) if u[0].isdigit() else 0 for u in rows], int)
     logs = np.zeros_like(seen)
     for k in np.unique(kinds):

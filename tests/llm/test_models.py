@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -29,6 +30,18 @@ def test_language_backs_off_to_parts_of_words(spark):
     assert {r["lang_pred"] for r in language.predict(texts, nothing).collect()} == {"und"}
 
 
+def test_the_language_model_is_gathered_in_little_memory(spark):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(5000)]
+    docs = spark.createDataFrame([(f"{w} {w}", "aa") for w in words], "text string, lang string")
+    tracemalloc.start()
+    model = language.fit(docs, docs_per_language=5000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.rows) > 50_000 and peak < 250 * len(model.rows)
+    assert language.fit(spark.createDataFrame([("7", "aa")], "text string, lang string")).score("word")[0] == "aa"
+
+
 def test_only_letters_make_words():
     assert language._words("½ ² ① Ⅷ 7 _") == [] and language._words("x² l'Été 3D") == ["x", "l", "été", "d"]
 
