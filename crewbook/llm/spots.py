@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from crewbook.llm.common import side, stored
 from crewbook.llm.components import components
@@ -97,9 +97,10 @@ def add_fingerprints(docs: DataFrame, text: str, *others: str) -> DataFrame:
 
     @F.pandas_udf(", ".join([f"{n} string" for n in names] + [f"{n} double" for n in near]))
     def compared(columns: pd.DataFrame) -> pd.DataFrame:
-        rows = []
+        rows, known = [], {}
         for texts in columns.itertuples(index=False):
-            found = [spots(t) for t in texts]
+            known = {t: known[t] if t in known else spots(t) for t in texts}  # a row often repeats a text of the row before
+            found = [known[t] for t in texts]
             rows.append([fingerprint(s) for s in found] + [likeness(found[0], s) for s in found[1:]])
         return pd.DataFrame(rows, columns=names + near)
 
@@ -179,9 +180,11 @@ def similar_documents(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary())],
                 ["doc", "n", "found", "same"])
 
-    rows = docs.mapInArrow(keyed, "key long, doc long")
-    centres = rows.groupBy("key").agg(F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last").drop("last")
-    shared = stored(rows.join(centres, "key"))
+    # One pass over the texts; a key has at most a 24th of all rows.
+    bucket = Window.partitionBy("key")
+    shared = stored(docs.mapInArrow(keyed, "key long, doc long")
+                    .select("key", "doc", F.min("doc").over(bucket).alias("centre"), F.max("doc").over(bucket).alias("last"))
+                    .where("centre < last").drop("last"))
     met = docs.join(side(shared.select("doc").distinct()), "doc", "left_semi")
     sets = stored(met.mapInArrow(whole, "doc long, n int, found binary, same binary"))
 
