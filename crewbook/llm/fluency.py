@@ -204,9 +204,9 @@ class Network:
         Learning leaves the mean of a word's logits as it is, so they never all get too low for ``exp``.
         """
         hidden = np.ones((len(around[0]), HIDDEN + 1), np.float32)
-        hidden[:, :-1] = np.tanh(sum(self.near[i][c] for i, c in enumerate(around)))
+        hidden[:, :-1] = np.tanh(sum(self.near[i].take(c, axis=0) for i, c in enumerate(around)))
         logits = hidden @ self.out
-        if logits.size and logits.max() > 80:
+        if logits.size and logits.max() > 40:
             logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits
 
@@ -214,13 +214,13 @@ class Network:
         """Summed conditional log-probabilities of the classes of each text."""
         coded = list(coded)
         stream, size = self.joined(coded), len(self.in_class)
-        logs = np.zeros(len(stream) - 2)
+        logs, ones = np.zeros(len(stream) - 2), np.ones(size, np.float32)
         for i in range(2, len(stream) - 2, _BATCH):
             classes = stream[i:min(i + _BATCH, len(stream) - 2)]
             _, logits = self.forward([stream[i + p:i + p + len(classes)] for p in PLACES])
             found = logits[np.arange(len(classes)), np.minimum(classes, size - 1)]
             np.exp(logits, out=logits)
-            logs[i - 2:i - 2 + len(classes)] = np.where(classes < size, found - np.log(logits.sum(axis=1)), 0)
+            logs[i - 2:i - 2 + len(classes)] = np.where(classes < size, found - np.log(logits @ ones), 0)
         lengths = np.array([len(text) // 2 + 2 for text in coded], np.int64)
         return np.add.reduceat(logs, np.cumsum(lengths) - lengths) if len(coded) else np.empty(0)
 
@@ -233,15 +233,17 @@ class Network:
         """One gradient step on a batch of words."""
         hidden, error = self.forward(around)
         np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(classes)), classes] -= 1
-        error /= len(classes)
-        back = (error @ self.out[:-1].T) * (1 - hidden[:, :-1] ** 2)
-        self.out -= rate * (hidden.T @ error)
+        total = error @ np.ones(error.shape[1], np.float32)
+        error[np.arange(len(classes)), classes] -= total
+        # Each row is still ``total`` times too large. Its hidden activations are fewer than its classes, so they are scaled.
+        scale = 1 / (total * len(classes))[:, None]
+        back = (error @ self.out[:-1].T) * scale * (1 - hidden[:, :-1] ** 2)
+        self.out -= rate * (error.T @ (hidden * scale)).T
         for i, c in enumerate(around):
             order = np.argsort(c, kind="stable")
-            found, first = np.unique(c[order], return_index=True)
-            self.near[i][found] -= rate * np.add.reduceat(back[order], first)
+            found = c.take(order)
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            self.near[i][found[first]] -= rate * np.add.reduceat(back.take(order, axis=0), first)
 
 
 def _coded(docs: DataFrame, net: Network) -> DataFrame:

@@ -139,6 +139,25 @@ def test_many_small_partitions_teach_the_network(spark):
     assert net.score("red fox runs home " * 20)[1] > replace(net, near=net.near * 0).score("red fox runs home " * 20)[1] + 0.1
 
 
+def test_a_learning_step_follows_the_gradient():
+    rng, size, n = np.random.default_rng(3), 7, 50
+    near, out = rng.normal(0, 1, (4, size + 1, fluency.HIDDEN)), rng.normal(0, 1, (fluency.HIDDEN + 1, size))
+    out[-1] += 60  # likely enough to need a guard
+    classes, around = rng.integers(0, size, n), [rng.integers(0, size + 1, n).astype("<u2") for _ in range(4)]
+    none = np.empty(0, np.int64)
+    net = fluency.Network(none, none, none, np.ones(size), near.astype(np.float32), out.astype(np.float32))
+    net.learn(classes, around, 0.5)
+
+    hidden = np.tanh(sum(near[i][c] for i, c in enumerate(around)))
+    odds = np.exp(hidden @ out[:-1] + out[-1])
+    error = (odds / odds.sum(axis=1, keepdims=True) - np.eye(size)[classes]) / n
+    back = error @ out[:-1].T * (1 - hidden ** 2)
+    for i, c in enumerate(around):
+        np.subtract.at(near[i], c, 0.5 * back)
+    out -= 0.5 * np.vstack([hidden.T @ error, error.sum(axis=0)])
+    assert np.allclose(net.near, near, atol=1e-5) and np.allclose(net.out, out, atol=1e-4)
+
+
 def test_every_word_teaches_the_network(spark):
     """In a text that repeats ten words, each is learned, not only the first of the ten."""
     text = "one two three four five six seven eight nine ten " * 50
