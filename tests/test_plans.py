@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewbook.operators.costing import unique_shifts
-from crewbook.operators.intake import decide_against, prepared_requests, unique_requests
+from crewbook.operators.intake import decide_against, ledger_days, prepared_requests, unique_requests
 from crewbook.plans import intake, planning, reports
 from crewbook.sources.tables import load_table, read_tables, table_path
 
@@ -53,6 +53,12 @@ def test_copies_are_merged_after_the_shuffle_only(spark, sf001):
         assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(seq")
 
 
+def test_booked_days_are_found_after_the_shuffle_only(spark, sf001):
+    """Sorting the ledger while a file is read would hold that part of the file in a task's memory."""
+    plan = _plan(ledger_days(load_table(spark, "shifts", table_path(sf001, "shifts"))))
+    assert plan.count("Exchange") == 1 and plan.rindex("SortAggregate") < plan.index("Exchange")
+
+
 def test_worker_days_are_gathered_once(spark, sf001):
     """Booked days and the requests for them meet in one shuffle by worker-day."""
     requests, shifts, staff = read_tables(spark, sf001, "shift_requests", "shifts", "staff")
